@@ -31,3 +31,14 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
     if fits_broadcast(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def join_adaptive(big: DataFrame, derived: DataFrame, on: str | list[str] | Column,
+                  how: str = "inner") -> DataFrame:
+    """Join with a side derived from ``big`` itself (one row per key and time bucket).
+
+    Its size is only known once computed, so no count is taken up front: adaptive execution
+    measures the materialised side and switches to a broadcast join when it is small,
+    otherwise the two sides are joined on their shared hash partitioning.
+    """
+    return big.join(derived, on, how)
