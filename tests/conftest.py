@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -48,6 +49,8 @@ def _normal(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo is None else value.tz_convert("UTC").tz_localize(None)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):

@@ -42,3 +42,19 @@ def join_adaptive(big: DataFrame, derived: DataFrame, on: str | list[str] | Colu
     otherwise the two sides are joined on their shared hash partitioning.
     """
     return big.join(derived, on, how)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group key is a group too).
+
+    The right side's keys are renamed for the join and dropped after it; the planner still
+    sees equi-join keys, so hash partitioning and adaptive broadcast apply as usual.
+    """
+    renamed = right
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        alias = f"_rk{i}_{k}"
+        renamed = renamed.withColumnRenamed(k, alias)
+        cond = cond & left[k].eqNullSafe(renamed[alias])
+    out = left.join(renamed, cond, how)
+    return out.drop(*[f"_rk{i}_{k}" for i, k in enumerate(keys)])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.time import MICROS_PER_HOUR
-from vitalspark.operators.joins import join_adaptive
+from vitalspark.operators.joins import join_on_keys
 
 BUCKET = "_bucket"
 
@@ -46,7 +46,7 @@ def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[st
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     edges = edges.select(*keys, BUCKET, F.lag("_last").over(wb).alias("_before"),
                          F.lead("_first").over(wb).alias("_after"))
-    b = join_adaptive(b, edges, [*keys, BUCKET], "left")
+    b = join_on_keys(b, edges, [*keys, BUCKET], "left")
     for f in fields:
         if previous:
             b = b.withColumn(f"prev_{f}", F.when(F.col("_rn") == 1, F.col(f"_before.{f}"))
@@ -73,7 +73,7 @@ def number_runs(df: DataFrame, keys: list[str], order_col: str, starts: str,
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = join_adaptive(local, offsets, [*keys, BUCKET], "left")
+    out = join_on_keys(local, offsets, [*keys, BUCKET], "left")
     return out.withColumn(run_col, F.col("_offset") + F.col("_local")).drop("_offset", "_local")
 
 
