@@ -25,15 +25,17 @@ def hour_bucket(ts: str | Column) -> Column:
 
 def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[str],
                    previous: bool = True, following: bool = False,
-                   bucket: Column | None = None) -> DataFrame:
+                   bucket: Column | None = None, tie_cols: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for ``order_col`` and ``cols``: the values of the
-    neighbouring row in ``order_col`` order within each key, across bucket edges.
+    neighbouring row in ``order_col`` (then ``tie_cols``) order within each key, across
+    bucket edges.
 
-    ``order_col`` must not be NULL; rows sharing it are ordered arbitrarily.
+    ``order_col`` must not be NULL; rows tied on the whole order are ordered arbitrarily.
     """
-    fields = [order_col] + [c for c in cols if c != order_col]
+    ties = list(tie_cols or [])
+    fields = [order_col] + ties + [c for c in cols if c != order_col and c not in ties]
     b = df.withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col, *ties)
     b = b.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(
         Window.partitionBy(*keys, BUCKET)))
     for f in fields:
