@@ -45,10 +45,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):

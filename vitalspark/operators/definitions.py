@@ -20,8 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.functions.time import Instant, in_window, slice_bounds, slice_index
-from vitalspark.operators.joins import join_small
+from vitalspark.functions.time import MICROS_PER_DAY, Instant, in_window, slice_bounds, slice_index
+from vitalspark.operators.joins import broadcast_limit, join_small
 
 
 def stamped_in(defs: DataFrame, begin: Instant | None, end: Instant | None) -> DataFrame:
@@ -76,6 +76,20 @@ def definitions_in_force(defs: DataFrame, id_col: str, tie_cols: list[str],
     )
 
 
+def range_rows_bound(defs: DataFrame, id_col: str) -> int:
+    """Upper bound on the day-cut validity ranges of ``defs``, from one aggregate.
+
+    Each id contributes at most (days between the first and last stamp of the table) plus
+    (its number of stamps) day rows, so ids x span + rows bounds the whole cut table.
+    """
+    row = defs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(id_col).alias("ids"),
+                   F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if not row["n"]:
+        return 0
+    span_days = (row["hi"] - row["lo"]) // MICROS_PER_DAY + 1
+    return int(row["ids"] * span_days + row["n"])
+
+
 def attach_definition_asof(values: DataFrame, defs: DataFrame, id_col: str,
                            tie_cols: list[str], carry_cols: list[str] | None = None,
                            keep_unmatched: bool = False) -> DataFrame:
@@ -84,8 +98,9 @@ def attach_definition_asof(values: DataFrame, defs: DataFrame, id_col: str,
     The validity ranges are cut into UTC days, so the fact side joins on ``(id, day)``
     with a range condition and meets at most a couple of candidate ranges; the open range
     after the latest stamp of each id is a second join on id alone (one row per id). Both
-    sides are small and broadcast after a size check, so the facts stream through without
-    a shuffle and without pairing with every definition of their id.
+    sides are broadcast when a bound on their size (one aggregate over the definition
+    table) is within the limit, so the facts stream through without a shuffle and without
+    pairing with every definition of their id; otherwise both joins are shuffled on id.
 
     Facts without a definition at or before them are dropped unless ``keep_unmatched``,
     in which case the definition columns are NULL.
@@ -107,13 +122,15 @@ def attach_definition_asof(values: DataFrame, defs: DataFrame, id_col: str,
         F.col(id_col).alias("_lid"), F.col("valid_from").alias("_lfrom"),
         F.struct(*def_cols).alias("_ld"))
 
+    if range_rows_bound(defs, id_col) <= broadcast_limit(defs):
+        bounded, latest = F.broadcast(bounded), F.broadcast(latest)
     keyed = values.withColumn("_vday", F.to_date("ts"))
     cond: Column = ((keyed[id_col] == bounded["_id"]) & (keyed["_vday"] == bounded["_day"])
                     & (keyed["ts"] >= bounded["_from"])
                     & (bounded["_to"].isNull() | (keyed["ts"] < bounded["_to"])))
-    step = join_small(keyed, bounded, cond, "left").drop("_id", "_day", "_from", "_to")
+    step = keyed.join(bounded, cond, "left").drop("_id", "_day", "_from", "_to")
     cond2 = (step[id_col] == latest["_lid"]) & (step["ts"] >= latest["_lfrom"])
-    step = join_small(step, latest, cond2, "left")
+    step = step.join(latest, cond2, "left")
     chosen = F.coalesce(F.col("_d"), F.col("_ld"))
     out = step.withColumn("_chosen", chosen).drop("_d", "_ld", "_lid", "_lfrom", "_vday")
     if not keep_unmatched:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.time import MICROS_PER_HOUR
-from vitalspark.operators.joins import join_on_keys
 
 BUCKET = "_bucket"
 
@@ -23,6 +22,16 @@ def hour_bucket(ts: str | Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
 
 
+GROUP = "_gk"
+
+
+def _grouped(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the group key as one struct column: struct equality treats NULL fields as equal,
+    so a NULL key is a group, and joins on it stay plain equi-joins whose hash
+    partitioning is shared with the windows and aggregations on the same column."""
+    return df if GROUP in df.columns else df.withColumn(GROUP, F.struct(*keys))
+
+
 def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[str],
                    previous: bool = True, following: bool = False,
                    bucket: Column | None = None, tie_cols: list[str] | None = None) -> DataFrame:
@@ -30,25 +39,27 @@ def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[st
     neighbouring row in ``order_col`` (then ``tie_cols``) order within each key, across
     bucket edges.
 
-    ``order_col`` must not be NULL; rows tied on the whole order are ordered arbitrarily.
+    Rows are shuffled once, on (key, bucket); the per-bucket edge rows are small and are
+    joined back on that same partitioning. ``order_col`` must not be NULL; rows tied on the
+    whole order are ordered arbitrarily.
     """
     ties = list(tie_cols or [])
     fields = [order_col] + ties + [c for c in cols if c != order_col and c not in ties]
-    b = df.withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col, *ties)
+    b = _grouped(df, keys).withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
+    w = Window.partitionBy(GROUP, BUCKET).orderBy(order_col, *ties)
     b = b.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(
-        Window.partitionBy(*keys, BUCKET)))
+        Window.partitionBy(GROUP, BUCKET)))
     for f in fields:
         if previous:
             b = b.withColumn(f"prev_{f}", F.lag(f).over(w))
         if following:
             b = b.withColumn(f"next_{f}", F.lead(f).over(w))
-    edges = b.groupBy(*keys, BUCKET).agg(F.min(F.struct(*fields)).alias("_first"),
+    edges = b.groupBy(GROUP, BUCKET).agg(F.min(F.struct(*fields)).alias("_first"),
                                          F.max(F.struct(*fields)).alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    edges = edges.select(*keys, BUCKET, F.lag("_last").over(wb).alias("_before"),
+    wb = Window.partitionBy(GROUP).orderBy(BUCKET)
+    edges = edges.select(GROUP, BUCKET, F.lag("_last").over(wb).alias("_before"),
                          F.lead("_first").over(wb).alias("_after"))
-    b = join_on_keys(b, edges, [*keys, BUCKET], "left")
+    b = b.join(edges, [GROUP, BUCKET], "left")
     for f in fields:
         if previous:
             b = b.withColumn(f"prev_{f}", F.when(F.col("_rn") == 1, F.col(f"_before.{f}"))
@@ -68,14 +79,15 @@ def number_runs(df: DataFrame, keys: list[str], order_col: str, starts: str,
     count of run starts up to and including its first row.
     """
     flag = F.col(starts).cast("long")
-    w = (Window.partitionBy(*keys, BUCKET).orderBy(order_col)
+    df = _grouped(df, keys)
+    w = (Window.partitionBy(GROUP, BUCKET).orderBy(order_col)
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = df.withColumn("_local", F.sum(flag).over(w))
-    counts = local.groupBy(*keys, BUCKET).agg(F.sum(flag).alias("_n"))
-    before = (Window.partitionBy(*keys).orderBy(BUCKET)
+    counts = local.groupBy(GROUP, BUCKET).agg(F.sum(flag).alias("_n"))
+    before = (Window.partitionBy(GROUP).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*keys, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = join_on_keys(local, offsets, [*keys, BUCKET], "left")
+    offsets = counts.select(GROUP, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(offsets, [GROUP, BUCKET], "left")
     return out.withColumn(run_col, F.col("_offset") + F.col("_local")).drop("_offset", "_local")
 
 

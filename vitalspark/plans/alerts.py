@@ -136,6 +136,34 @@ def vitals_before_alert(spark: SparkSession, data_dir: str, lookback_s: int = 60
     return out.select("alert_id", "patient_id", "begin", "severity", "hr", "hr_ts", "spo2", "spo2_ts")
 
 
+EPISODE_TABLE_COLUMNS = ["alert_id", "patient_id", "begin", "end", "alert_label", "source", "code"]
+
+
+def _fold_episodes(rows: DataFrame) -> DataFrame:
+    """Fold episode rows (or raw alarm rows renamed alike) of one id into one episode."""
+    return rows.groupBy("alert_id").agg(
+        F.max("patient_id").alias("patient_id"), F.min("begin").alias("begin"), F.max("end").alias("end"),
+        F.max("alert_label").alias("alert_label"), F.max("source").alias("source"),
+        F.max("code").alias("code"))
+
+
+def merge_episode_batch(batch_rows: DataFrame, target: str) -> DataFrame:
+    """Merge a batch of alarm rows into the keyed episode table at ``target``.
+
+    New ids are inserted; known ids widen their begin and end and keep the greatest
+    attributes. The table is partitioned by the day of ``begin``; only partitions holding a
+    touched episode are rewritten. Re-merging a batch changes nothing.
+    """
+    from vitalspark.operators.merge import merge_rows_by_key
+    from vitalspark.sources.tables import read_table
+
+    partial = alert_episodes(batch_rows.where(F.col("alert_id").isNotNull())).select(*EPISODE_TABLE_COLUMNS)
+    merge_rows_by_key(partial, target, "alert_id", "day", _fold_episodes,
+                      lambda eps: eps.withColumn("day", F.to_date("begin")))
+    schema = partial.withColumn("day", F.to_date("begin")).schema
+    return read_table(batch_rows.sparkSession, target, schema).select(*EPISODE_TABLE_COLUMNS)
+
+
 # -- reference SQL (DuckDB), used by the tests ---------------------------------------------
 
 _EPISODES_ALL = """
@@ -214,3 +242,9 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, pattern) AS INTEGER) AS ran
        n_episodes, n_patients
 FROM c ORDER BY n_rows DESC, pattern LIMIT 10
 """
+
+ALERT_EPISODES_MERGE_SQL = """
+SELECT alert_id, max(patient_id) AS patient_id, min(ts) AS "begin", max(ts) AS "end",
+       max(label) AS alert_label, max(source) AS source, max(code) AS code
+FROM alert_rows WHERE alert_id IS NOT NULL GROUP BY alert_id
+"""

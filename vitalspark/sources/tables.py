@@ -7,6 +7,7 @@ over the same input rewrites the same partitions with the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,5 +29,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds committed data: a ``_SUCCESS`` marker, or data files or
+    partition folders (dynamic partition overwrite leaves no marker at the root)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name == "_SUCCESS" or not name.startswith(("_", ".")):
+            return True
+    return False
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a written table; with ``schema`` an empty partitioned table reads as no rows."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
