@@ -242,9 +242,3 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, pattern) AS INTEGER) AS ran
        n_episodes, n_patients
 FROM c ORDER BY n_rows DESC, pattern LIMIT 10
 """
-
-ALERT_EPISODES_MERGE_SQL = """
-SELECT alert_id, max(patient_id) AS patient_id, min(ts) AS "begin", max(ts) AS "end",
-       max(label) AS alert_label, max(source) AS source, max(code) AS code
-FROM alert_rows WHERE alert_id IS NOT NULL GROUP BY alert_id
-"""

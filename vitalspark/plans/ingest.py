@@ -89,8 +89,20 @@ def load_facts(spark: SparkSession, export_path: str, rules: LoadRules, target:
     rows = read_export(spark, export_path, rules.table)
     known = None
     if rules.defs_table and defs_path:
-        known = (spark.read.parquet(defs_path).select(rules.id_col)
-                 .where(F.col(rules.id_col).isNotNull()).distinct())
+        known = known_ids(spark, defs_path, rules.id_col)
+    return load_rows(rows, rules, target, known, extra)
+
+
+def known_ids(spark: SparkSession, defs_path: str, id_col: str) -> DataFrame:
+    """The distinct ids a definition table defines (at any time)."""
+    return spark.read.parquet(defs_path).select(id_col).where(F.col(id_col).isNotNull()).distinct()
+
+
+def load_rows(rows: DataFrame, rules: LoadRules, target: str, known: DataFrame | None = None,
+              extra: dict[str, Column] | None = None) -> DataFrame:
+    """Classify ``rows`` and merge them into ``target``/curated and ``target``/quarantine
+    (a batch of a file stream goes through here too); returns the curated table."""
+    spark = rows.sparkSession
     tagged = classify(rows, rules, known).withColumn("day", F.to_date("ts"))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     for name, expr in (extra or {}).items():
@@ -201,11 +213,3 @@ INGEST_PATIENT_LOG_SQL = """
 SELECT DISTINCT ts, patient_id, bed_label, admit_state, clinical_unit, gender, CAST(ts AS DATE) AS day
 FROM patient_log WHERE ts IS NOT NULL AND patient_id IS NOT NULL
 """
-
-NUMERICS_UPSERT_SQL = """
-SELECT ts, numeric_id, patient_id, max(value) AS value FROM numeric_values
-WHERE ts IS NOT NULL AND numeric_id IS NOT NULL AND patient_id IS NOT NULL
-  AND value IS NOT NULL AND NOT isnan(value)
-  AND numeric_id IN (SELECT numeric_id FROM numeric_defs)
-GROUP BY ts, numeric_id, patient_id
-"""
