@@ -242,3 +242,26 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, pattern) AS INTEGER) AS ran
        n_episodes, n_patients
 FROM c ORDER BY n_rows DESC, pattern LIMIT 10
 """
+
+VITALS_BEFORE_ALERT_SQL = """
+WITH lab AS (
+  SELECT v.ts, v.patient_id, v.value, d.sub_label
+  FROM (SELECT *, row_number() OVER () AS rid FROM numeric_values
+        WHERE value IS NOT NULL AND NOT isnan(value)) v
+  JOIN numeric_defs d ON d.numeric_id = v.numeric_id AND d.ts <= v.ts
+  QUALIFY row_number() OVER (PARTITION BY v.rid ORDER BY d.ts DESC, d.sub_label DESC NULLS LAST,
+                                                  d.label DESC NULLS LAST) = 1
+),
+e AS (SELECT alert_id, max(patient_id) AS patient_id, min(ts) AS "begin", max(source) AS source, max(code) AS code
+      FROM alert_rows WHERE alert_id IS NOT NULL GROUP BY alert_id),
+c AS (SELECT DISTINCT ON (source, code) * FROM alert_codes),
+ee AS (SELECT e.*, c.severity FROM e LEFT JOIN c ON e.source = c.source AND e.code = c.code),
+h AS (SELECT ee.alert_id, arg_max(l.value, (l.ts, l.value)) AS hr, max(l.ts) AS hr_ts
+      FROM ee JOIN lab l ON l.patient_id = ee.patient_id AND l.sub_label = 'HR'
+       AND l.ts >= ee."begin" - INTERVAL 10 MINUTE AND l.ts <= ee."begin" GROUP BY ee.alert_id),
+s AS (SELECT ee.alert_id, arg_max(l.value, (l.ts, l.value)) AS spo2, max(l.ts) AS spo2_ts
+      FROM ee JOIN lab l ON l.patient_id = ee.patient_id AND l.sub_label = 'SpO2'
+       AND l.ts >= ee."begin" - INTERVAL 10 MINUTE AND l.ts <= ee."begin" GROUP BY ee.alert_id)
+SELECT ee.alert_id, ee.patient_id, ee."begin", ee.severity, h.hr, h.hr_ts, s.spo2, s.spo2_ts
+FROM ee LEFT JOIN h ON ee.alert_id = h.alert_id LEFT JOIN s ON ee.alert_id = s.alert_id
+"""

@@ -12,6 +12,7 @@ from vitalspark.operators.graph import connected_components
 from vitalspark.operators.joins import join_on_keys, join_small
 from vitalspark.operators.sequences import number_runs, with_neighbors
 from vitalspark.plans.common import DEFAULT_BEGIN, DEFAULT_END, as_list, is_measured
+from vitalspark.plans.vitals import LABELLED_CTE
 from vitalspark.schemas import LABEL_ARRAY_COLUMNS, STAY_COLUMNS
 from vitalspark.session import job_folder
 from vitalspark.sources.tables import read_table, write_table
@@ -139,12 +140,15 @@ def stay_labels_from_facts(spark: SparkSession, data_dir: str, target: str | Non
 
     Numeric values (neither NULL nor NaN) and wave chunks of at least two bytes are labelled
     by the definition in force at their time; labels are trimmed and collected as sets.
+    A stay with facts but no defined label gets empty arrays.
     """
-    from vitalspark.operators.definitions import numeric_definitions_asof, wave_definitions_asof
+    from vitalspark.operators.definitions import attach_definition_asof, wave_definitions_asof
 
     wh = open_warehouse(spark, data_dir)
-    nums = numeric_definitions_asof(wh.numeric_values.where(is_measured()), wh.numeric_defs)
-    waves = wave_definitions_asof(wh.wave_chunks.where(F.octet_length("samples") >= 2), wh.wave_defs)
+    nums = attach_definition_asof(wh.numeric_values.where(is_measured()), wh.numeric_defs, "numeric_id",
+                                  ["sub_label", "label"], keep_unmatched=True)
+    waves = wave_definitions_asof(wh.wave_chunks.where(F.octet_length("samples") >= 2), wh.wave_defs,
+                                  keep_unmatched=True)
     facts = (nums.select("patient_id", F.trim("label").alias("nl"), F.trim("sub_label").alias("ns"),
                          F.lit(None).cast("string").alias("wl"))
              .unionByName(waves.select("patient_id", F.lit(None).cast("string").alias("nl"),
@@ -406,3 +410,34 @@ SELECT clinical_unit, date_trunc('hour', ts) AS hour, count(DISTINCT patient_id)
        count(DISTINCT CASE WHEN admit_state = 1 THEN patient_id END) AS admitted, count(*) AS status_rows
 FROM patient_log WHERE clinical_unit IS NOT NULL GROUP BY clinical_unit, date_trunc('hour', ts)
 """
+
+# Labels in force: per fact, the definition with the latest stamp at or before it.
+STAY_LABELS_FROM_FACTS_SQL = """
+WITH nv AS (SELECT *, row_number() OVER () AS rid FROM numeric_values WHERE value IS NOT NULL AND NOT isnan(value)),
+nl AS (SELECT nv.rid, d.label, d.sub_label FROM nv JOIN numeric_defs d ON d.numeric_id = nv.numeric_id AND d.ts <= nv.ts
+       QUALIFY row_number() OVER (PARTITION BY nv.rid ORDER BY d.ts DESC, d.sub_label DESC NULLS LAST,
+                                                          d.label DESC NULLS LAST) = 1),
+wc AS (SELECT *, row_number() OVER () AS rid FROM wave_chunks WHERE octet_length(samples) >= 2),
+wl AS (SELECT wc.rid, d.label FROM wc JOIN wave_defs d ON d.wave_id = wc.wave_id AND d.ts <= wc.ts
+       QUALIFY row_number() OVER (PARTITION BY wc.rid ORDER BY d.ts DESC, d.label DESC NULLS LAST) = 1),
+f AS (SELECT nv.patient_id, trim(nl.label) AS nl, trim(nl.sub_label) AS ns, NULL AS wl
+      FROM nv LEFT JOIN nl ON nv.rid = nl.rid
+      UNION ALL
+      SELECT wc.patient_id, NULL, NULL, trim(wl.label) FROM wc LEFT JOIN wl ON wc.rid = wl.rid)
+SELECT patient_id,
+       coalesce(list(DISTINCT nl) FILTER (WHERE nl IS NOT NULL), []) AS numeric_labels,
+       coalesce(list(DISTINCT ns) FILTER (WHERE ns IS NOT NULL), []) AS numeric_sub_labels,
+       coalesce(list(DISTINCT wl) FILTER (WHERE wl IS NOT NULL), []) AS wave_labels
+FROM f WHERE patient_id IN (SELECT patient_id FROM stays) GROUP BY patient_id
+"""
+
+COHORT_VITALS_EXTRACT_SQL = LABELLED_CTE + """,
+cohort AS (SELECT s.patient_id, s.data_begin, s.data_end FROM stays s JOIN stay_labels l ON s.patient_id = l.patient_id
+           WHERE s.clinical_unit = 'ICU-A' AND coalesce(list_contains(l.wave_labels, 'II'), false)
+             AND s.data_begin IS NOT NULL),
+k AS (SELECT DISTINCT lab.ts, lab.numeric_id, lab.patient_id, lab.value, lab.sub_label
+      FROM lab JOIN cohort c ON lab.patient_id = c.patient_id
+      WHERE lab.sub_label IN ('HR', 'SpO2') AND lab.ts >= c.data_begin AND (c.data_end IS NULL OR lab.ts <= c.data_end))
+SELECT patient_id, date_trunc('hour', ts) AS hour, sub_label, count(*) AS n, avg(CAST(value AS DOUBLE)) AS mean_value
+FROM k GROUP BY patient_id, date_trunc('hour', ts), sub_label
+"""

@@ -259,3 +259,76 @@ SELECT patient_id, label, date_trunc('second', ts) AS second, count(*) AS n, min
        max(value) AS max_value, avg(CAST(value AS DOUBLE)) AS mean_value
 FROM resolved GROUP BY patient_id, label, date_trunc('second', ts)
 """
+
+WAVES_SLICED_SQL = """
+WITH pairs AS (
+  SELECT c.ts, c.patient_id, d.label, c.samples, d.period_ms,
+         d.abs_upper, d.abs_lower, d.scaled_upper, d.scaled_lower
+  FROM wave_chunks c JOIN wave_defs d ON c.wave_id = d.wave_id
+   AND (epoch_us(c.ts) - epoch_us(TIMESTAMPTZ '2031-02-10 00:00:00+00')) // 43200000000
+     = (epoch_us(d.ts) - epoch_us(TIMESTAMPTZ '2031-02-10 00:00:00+00')) // 43200000000
+  WHERE c.ts >= TIMESTAMPTZ '2031-02-10 00:00:00+00' AND c.ts < TIMESTAMPTZ '2031-02-12 00:00:00+00'
+    AND d.ts >= TIMESTAMPTZ '2031-02-10 00:00:00+00' AND d.ts < TIMESTAMPTZ '2031-02-12 00:00:00+00'
+    AND c.samples IS NOT NULL AND d.label IN ('II', 'Pleth')
+),
+idx AS (SELECT p.*, hex(samples) AS h, unnest(range(0, octet_length(samples) // 2)) AS i FROM pairs p),
+dec AS (
+  SELECT ts + to_microseconds(CAST(i AS BIGINT) * period_ms * 1000) AS ts, patient_id, label,
+         CAST(('0x' || substr(h, 4 * i + 3, 2) || substr(h, 4 * i + 1, 2)) AS INTEGER) AS u,
+         abs_upper, abs_lower, scaled_upper, scaled_lower
+  FROM idx
+),
+samples AS (SELECT ts, patient_id, label, CASE WHEN u >= 32768 THEN u - 65536 ELSE u END AS raw,
+                   abs_upper, abs_lower, scaled_upper, scaled_lower FROM dec)
+SELECT ts, patient_id, max(""" + _VALUE + """) FILTER (WHERE label = 'II') AS "II",
+       max(""" + _VALUE + """) FILTER (WHERE label = 'Pleth') AS "Pleth"
+FROM samples GROUP BY ts, patient_id
+"""
+
+# Chunks labelled by the definition in force at their start (tie: greatest label).
+_CHUNKS_ASOF = """
+WITH c AS (SELECT *, row_number() OVER () AS rid FROM wave_chunks),
+l AS (SELECT c.rid, d.label, d.period_ms FROM c JOIN wave_defs d ON d.wave_id = c.wave_id AND d.ts <= c.ts
+      QUALIFY row_number() OVER (PARTITION BY c.rid ORDER BY d.ts DESC, d.label DESC NULLS LAST,
+                                 d.period_ms DESC NULLS LAST, d.abs_upper DESC NULLS LAST,
+                                 d.abs_lower DESC NULLS LAST, d.scaled_upper DESC NULLS LAST,
+                                 d.scaled_lower DESC NULLS LAST) = 1),
+cl AS (SELECT c.*, l.label, l.period_ms FROM c LEFT JOIN l ON c.rid = l.rid)"""
+
+WAVE_QUALITY_REPORT_SQL = _CHUNKS_ASOF + """
+SELECT patient_id, wave_id, CAST(ts AS DATE) AS day, max(label) AS label, count(*) AS chunks,
+       count(*) FILTER (WHERE samples IS NULL) AS null_payload,
+       count(*) FILTER (WHERE octet_length(samples) = 0) AS empty_payload,
+       count(*) FILTER (WHERE octet_length(samples) % 2 = 1) AS odd_length,
+       coalesce(sum(octet_length(samples) // 2), 0) AS samples,
+       count(*) - count(DISTINCT {'t': ts, 's': samples}) AS repeated_rows
+FROM cl GROUP BY patient_id, wave_id, CAST(ts AS DATE)
+"""
+
+WAVE_COVERAGE_SQL = _CHUNKS_ASOF + """,
+iv AS (SELECT patient_id, label, ts, epoch_us(ts) AS s,
+              epoch_us(ts) + CAST(octet_length(samples) // 2 AS BIGINT) * period_ms * 1000 AS e
+       FROM cl WHERE label IS NOT NULL AND octet_length(samples) >= 2),
+f AS (SELECT *, max(e) OVER (PARTITION BY patient_id, label ORDER BY s, e
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY patient_id, label ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS isl FROM f),
+u AS (SELECT patient_id, label, sum(len) AS covered FROM
+        (SELECT patient_id, label, isl, max(e) - min(s) AS len FROM g GROUP BY patient_id, label, isl)
+      GROUP BY patient_id, label)
+SELECT iv.patient_id, iv.label, max(u.covered) / 1e6 AS covered_seconds, count(*) AS chunks,
+       min(iv.ts) AS first_ts, make_timestamp(max(iv.e)) AS last_end
+FROM iv JOIN u ON iv.patient_id = u.patient_id AND iv.label = u.label
+GROUP BY iv.patient_id, iv.label
+"""
+
+WAVE_FLATLINES_SQL = _SAMPLES + f""",
+r AS (SELECT patient_id, label, ts, max({_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts),
+o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR lag(value) OVER w <> value
+                       OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 100000 THEN 1 ELSE 0 END AS start
+      FROM r WINDOW w AS (PARTITION BY patient_id, label ORDER BY ts)),
+g AS (SELECT *, sum(start) OVER (PARTITION BY patient_id, label ORDER BY ts) AS run FROM o)
+SELECT patient_id, label, min(ts) AS "begin", max(ts) AS "end", count(*) AS n_samples, any_value(value) AS value
+FROM g GROUP BY patient_id, label, run
+HAVING epoch_us(max(ts)) - epoch_us(min(ts)) >= 2000000
+"""
