@@ -32,6 +32,13 @@ def _grouped(df: DataFrame, keys: list[str]) -> DataFrame:
     return df if GROUP in df.columns else df.withColumn(GROUP, F.struct(*keys))
 
 
+def partition_for_sequences(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Add the group and hour-bucket columns and hash-partition on them, so an aggregation
+    grouped by (group, bucket, ...) and the sequence windows that follow share one shuffle."""
+    return (_grouped(df, keys).withColumn(BUCKET, hour_bucket(order_col))
+            .repartition(GROUP, BUCKET))
+
+
 def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[str],
                    previous: bool = True, following: bool = False,
                    bucket: Column | None = None, tie_cols: list[str] | None = None) -> DataFrame:
@@ -45,7 +52,9 @@ def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[st
     """
     ties = list(tie_cols or [])
     fields = [order_col] + ties + [c for c in cols if c != order_col and c not in ties]
-    b = _grouped(df, keys).withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
+    b = _grouped(df, keys)
+    if bucket is not None or BUCKET not in b.columns:
+        b = b.withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
     w = Window.partitionBy(GROUP, BUCKET).orderBy(order_col, *ties)
     b = b.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(
         Window.partitionBy(GROUP, BUCKET)))

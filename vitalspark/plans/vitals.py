@@ -16,7 +16,14 @@ from vitalspark.operators.definitions import numeric_definitions_asof
 from vitalspark.operators.joins import join_on_keys
 from vitalspark.operators.ranges import bucketed_range_join
 from vitalspark.operators.reshape import pivot_max
-from vitalspark.operators.sequences import number_runs, trailing_window, with_neighbors
+from vitalspark.operators.sequences import (
+    BUCKET,
+    GROUP,
+    number_runs,
+    partition_for_sequences,
+    trailing_window,
+    with_neighbors,
+)
 from vitalspark.plans.common import is_measured
 from vitalspark.sources.warehouse import Warehouse, open_warehouse
 
@@ -37,10 +44,17 @@ def labelled_numerics(wh: Warehouse, begin: Instant | None = None, end: Instant
     return out
 
 
-def instant_readings(labelled: DataFrame, sub_label: str) -> DataFrame:
-    """Per (patient, ts) the greatest value of one sub-label: one reading per instant."""
-    return (labelled.where(F.col("sub_label") == sub_label)
-            .groupBy("patient_id", "ts").agg(F.max("value").alias("value")))
+def instant_readings(labelled: DataFrame, sub_label: str, for_sequences: bool = False) -> DataFrame:
+    """Per (patient, ts) the greatest value of one sub-label: one reading per instant.
+
+    ``for_sequences`` partitions the rows by (patient, hour) first, so the sequence
+    operators that follow reuse this shuffle.
+    """
+    rows = labelled.where(F.col("sub_label") == sub_label)
+    if not for_sequences:
+        return rows.groupBy("patient_id", "ts").agg(F.max("value").alias("value"))
+    rows = partition_for_sequences(rows, ["patient_id"], "ts")
+    return rows.groupBy(GROUP, BUCKET, "patient_id", "ts").agg(F.max("value").alias("value"))
 
 
 # -- summaries ------------------------------------------------------------------------------
@@ -76,9 +90,10 @@ def daily_signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurement_gaps(spark: SparkSession, data_dir: str, min_gap_s: float = 300.0) -> DataFrame:
     """Interruptions longer than ``min_gap_s`` between consecutive distinct instants of each
-    patient's recording of each sub-label."""
+    patient's recording of each sub-label. Rows sharing an instant sit next to each other in
+    the ordering, so each gap is found once without de-duplicating first."""
     wh = open_warehouse(spark, data_dir)
-    instants = labelled_numerics(wh).select("patient_id", "sub_label", "ts").distinct()
+    instants = labelled_numerics(wh).select("patient_id", "sub_label", "ts")
     seq = with_neighbors(instants, ["patient_id", "sub_label"], "ts", [])
     gap = seconds_between(F.col("ts"), F.col("prev_ts"))
     return (seq.where(F.col("prev_ts").isNotNull() & (gap > min_gap_s))
@@ -118,7 +133,7 @@ def desaturation_episodes(spark: SparkSession, data_dir: str, threshold: float =
     """
     wh = open_warehouse(spark, data_dir)
     spo2 = labelled_numerics(wh, sub_labels=["SpO2"]).where((F.col("value") > 0) & (F.col("value") <= 100))
-    readings = instant_readings(spo2, "SpO2").withColumn("_low", F.col("value") < threshold)
+    readings = instant_readings(spo2, "SpO2", for_sequences=True).withColumn("_low", F.col("value") < threshold)
     seq = with_neighbors(readings, ["patient_id"], "ts", ["_low"])
     starts = F.col("prev_ts").isNull() | (F.col("_low") != F.col("prev__low"))
     runs = number_runs(seq.withColumn("_start", starts), ["patient_id"], "ts", "_start")
