@@ -63,8 +63,9 @@ def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[st
             b = b.withColumn(f"prev_{f}", F.lag(f).over(w))
         if following:
             b = b.withColumn(f"next_{f}", F.lead(f).over(w))
-    edges = b.groupBy(GROUP, BUCKET).agg(F.min(F.struct(*fields)).alias("_first"),
-                                         F.max(F.struct(*fields)).alias("_last"))
+    ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
+    edges = ends.groupBy(GROUP, BUCKET).agg(F.min(F.struct(*fields)).alias("_first"),
+                                            F.max(F.struct(*fields)).alias("_last"))
     wb = Window.partitionBy(GROUP).orderBy(BUCKET)
     edges = edges.select(GROUP, BUCKET, F.lag("_last").over(wb).alias("_before"),
                          F.lead("_first").over(wb).alias("_after"))
