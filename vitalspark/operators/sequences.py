@@ -43,41 +43,54 @@ def with_neighbors(df: DataFrame, keys: list[str], order_col: str, cols: list[st
                    previous: bool = True, following: bool = False,
                    bucket: Column | None = None, tie_cols: list[str] | None = None) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for ``order_col`` and ``cols``: the values of the
-    neighbouring row in ``order_col`` (then ``tie_cols``) order within each key, across
-    bucket edges.
-
-    Rows are shuffled once, on (key, bucket); the per-bucket edge rows are small and are
-    joined back on that same partitioning. ``order_col`` must not be NULL; rows tied on the
-    whole order are ordered arbitrarily.
+    neighbouring row in ``order_col`` (then ``tie_cols``, then ``cols``) order within each
+    key, across bucket edges.
+
+    Rows are shuffled once, on (key, bucket), for the windows. The first and last row of
+    every bucket come from a separate aggregation of the input with map-side partial
+    aggregation, so only one row per (key, bucket) and map task crosses the network for
+    them; they are joined back on the windows' partitioning. ``order_col`` must not be
+    NULL; rows equal on all carried fields are interchangeable.
     """
     ties = list(tie_cols or [])
     fields = [order_col] + ties + [c for c in cols if c != order_col and c not in ties]
     b = _grouped(df, keys)
     if bucket is not None or BUCKET not in b.columns:
         b = b.withColumn(BUCKET, bucket if bucket is not None else hour_bucket(order_col))
-    w = Window.partitionBy(GROUP, BUCKET).orderBy(order_col, *ties)
-    b = b.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(
-        Window.partitionBy(GROUP, BUCKET)))
-    for f in fields:
-        if previous:
-            b = b.withColumn(f"prev_{f}", F.lag(f).over(w))
-        if following:
-            b = b.withColumn(f"next_{f}", F.lead(f).over(w))
-    ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
-    edges = ends.groupBy(GROUP, BUCKET).agg(F.min(F.struct(*fields)).alias("_first"),
-                                            F.max(F.struct(*fields)).alias("_last"))
+
+    if len(fields) == 1:
+        first, last = F.min(order_col), F.max(order_col)
+    else:
+        first, last = F.min(F.struct(*fields)), F.max(F.struct(*fields))
+    edges = b.groupBy(GROUP, BUCKET).agg(first.alias("_first"), last.alias("_last"))
     wb = Window.partitionBy(GROUP).orderBy(BUCKET)
     edges = edges.select(GROUP, BUCKET, F.lag("_last").over(wb).alias("_before"),
                          F.lead("_first").over(wb).alias("_after"))
-    b = b.join(edges, [GROUP, BUCKET], "left")
+
+    def edge_field(side: str, f: str) -> Column:
+        return F.col(side) if len(fields) == 1 else F.col(f"{side}.{f}")
+
+    w = Window.partitionBy(GROUP, BUCKET).orderBy(*fields)
+    inner = []
+    if previous:
+        inner += [F.lag(f).over(w).alias(f"_p_{f}") for f in fields]
+    if following:
+        inner += [F.lead(f).over(w).alias(f"_n_{f}") for f in fields]
+    b = b.select("*", *inner).join(edges, [GROUP, BUCKET], "left")
+    is_first = F.col(f"_p_{order_col}").isNull()
+    is_last = F.col(f"_n_{order_col}").isNull()
+    outer = []
     for f in fields:
         if previous:
-            b = b.withColumn(f"prev_{f}", F.when(F.col("_rn") == 1, F.col(f"_before.{f}"))
-                             .otherwise(F.col(f"prev_{f}")))
+            outer.append(F.when(is_first, edge_field("_before", f)).otherwise(F.col(f"_p_{f}"))
+                         .alias(f"prev_{f}"))
         if following:
-            b = b.withColumn(f"next_{f}", F.when(F.col("_rn") == F.col("_cnt"), F.col(f"_after.{f}"))
-                             .otherwise(F.col(f"next_{f}")))
-    return b.drop("_before", "_after", "_rn", "_cnt")
+            outer.append(F.when(is_last, edge_field("_after", f)).otherwise(F.col(f"_n_{f}"))
+                         .alias(f"next_{f}"))
+    helpers = [f"_p_{f}" for f in fields] + [f"_n_{f}" for f in fields] + ["_before", "_after"]
+    kept = [c for c in b.columns if c not in helpers and c not in {f"prev_{f}" for f in fields}
+            and c not in {f"next_{f}" for f in fields}]
+    return b.select(*kept, *outer)
 
 
 def number_runs(df: DataFrame, keys: list[str], order_col: str, starts: str,
