@@ -167,3 +167,34 @@ def union_length(intervals: DataFrame, keys: list[str], start: str, end: str,
     islands = flagged.groupBy(*keys, BUCKET, "_island").agg(
         (F.max("_e") - F.min("_s")).alias("_len"))
     return islands.groupBy(*keys).agg((F.sum("_len") / F.lit(1e6)).alias("covered_seconds"))
+
+
+def interval_gaps(intervals: DataFrame, keys: list[str], start: str, end: str,
+                  min_gap_micros: int, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Gaps longer than ``min_gap_micros`` in the union of ``[start, end)`` intervals per key.
+
+    Intervals are placed in the bucket of their start. Inside each (key, bucket) a running
+    maximum of earlier ends gives the reach before each interval; the reach of all earlier
+    buckets comes from a small table of per-bucket maximum ends (partially aggregated, then a
+    running maximum over each key's buckets). An interval that starts more than the threshold
+    after the reach opens a gap; overlapping and repeated intervals never do, so every gap
+    is reported once. Returns ``keys``, ``gap_begin``, ``gap_end`` (timestamps) and
+    ``gap_seconds``.
+    """
+    s, e = F.unix_micros(start), F.unix_micros(end)
+    spans = _grouped(intervals.where(e > s), keys).select(
+        *keys, GROUP, s.alias("_s"), e.alias("_e"),
+        F.floor(s / F.lit(bucket_micros)).cast("long").alias(BUCKET))
+    per_bucket = spans.groupBy(GROUP, BUCKET).agg(F.max("_e").alias("_bucket_reach"))
+    earlier = (Window.partitionBy(GROUP).orderBy(BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select(GROUP, BUCKET, F.max("_bucket_reach").over(earlier).alias("_carry"))
+    w = (Window.partitionBy(GROUP, BUCKET).orderBy("_s", "_e")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    reached = (spans.withColumn("_within", F.max("_e").over(w))
+               .join(carry, [GROUP, BUCKET], "left")
+               .withColumn("_reach", F.greatest("_within", "_carry")))
+    gap = F.col("_s") - F.col("_reach")
+    return (reached.where(F.col("_reach").isNotNull() & (gap > F.lit(min_gap_micros)))
+            .select(*keys, F.timestamp_micros("_reach").alias("gap_begin"),
+                    F.timestamp_micros("_s").alias("gap_end"), (gap / F.lit(1e6)).alias("gap_seconds")))

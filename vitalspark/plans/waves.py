@@ -19,7 +19,13 @@ from vitalspark.operators.definitions import (
     wave_definitions_asof,
 )
 from vitalspark.operators.reshape import unique_sorted
-from vitalspark.operators.sequences import BUCKET, number_runs, union_length, with_neighbors
+from vitalspark.operators.sequences import (
+    BUCKET,
+    interval_gaps,
+    number_runs,
+    union_length,
+    with_neighbors,
+)
 from vitalspark.operators.waves import CALIBRATION, align_channels, resolve_overlaps, unfold_chunks
 from vitalspark.plans.common import DEFAULT_BEGIN, DEFAULT_END, WIDE_CHANNELS, member_of
 from vitalspark.sources.warehouse import Warehouse, open_warehouse
@@ -139,15 +145,20 @@ def wave_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wave_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time covered by waveform data per patient and channel, overlaps and repeats once."""
-    wh = open_warehouse(spark, data_dir)
+def chunk_spans(wh: Warehouse) -> DataFrame:
+    """Per chunk holding at least one sample: patient, channel label (definition in force at
+    its start), start ``ts`` and ``stop``, the instant after its last sample."""
     chunks = wh.wave_chunks.where(F.octet_length("samples") >= 2)
     labelled = wave_definitions_asof(chunks, wh.wave_defs)
-    spans = labelled.select(
+    return labelled.select(
         "patient_id", "label", "ts",
         F.timestamp_micros(F.unix_micros("ts") + sample_count(F.col("samples")).cast("long")
                            * F.col("period_ms").cast("long") * 1000).alias("stop"))
+
+
+def wave_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time covered by waveform data per patient and channel, overlaps and repeats once."""
+    spans = chunk_spans(open_warehouse(spark, data_dir))
     covered = union_length(spans, ["patient_id", "label"], "ts", "stop")
     stats = spans.groupBy("patient_id", "label").agg(
         F.count(F.lit(1)).alias("chunks"), F.min("ts").alias("first_ts"), F.max("stop").alias("last_end"))
@@ -156,6 +167,14 @@ def wave_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     "chunks", "first_ts", "last_end"))
 
 
+def wave_gap_report(spark: SparkSession, data_dir: str, min_gap_s: float = 10.0) -> DataFrame:
+    """Interruptions of each patient's waveform channels longer than ``min_gap_s``: from the
+    end of everything recorded so far on the channel to the start of the next chunk.
+    Overlapping and repeated chunks count as covered time, so they never open a gap."""
+    spans = chunk_spans(open_warehouse(spark, data_dir))
+    return interval_gaps(spans, ["patient_id", "label"], "ts", "stop", int(min_gap_s * 1e6))
+
+
 def _resolved_samples(wh: Warehouse, begin: Instant, end: Instant) -> DataFrame:
     return resolve_overlaps(read_wave_samples(wh, begin, end))
 
@@ -332,3 +351,13 @@ SELECT patient_id, label, min(ts) AS "begin", max(ts) AS "end", count(*) AS n_sa
 FROM g GROUP BY patient_id, label, run
 HAVING epoch_us(max(ts)) - epoch_us(min(ts)) >= 2000000
 """
+
+WAVE_GAP_REPORT_SQL = _CHUNKS_ASOF + """,
+iv AS (SELECT patient_id, label, ts, epoch_us(ts) AS s,
+              epoch_us(ts) + CAST(octet_length(samples) // 2 AS BIGINT) * period_ms * 1000 AS e
+       FROM cl WHERE label IS NOT NULL AND octet_length(samples) >= 2),
+f AS (SELECT *, max(e) OVER (PARTITION BY patient_id, label ORDER BY s, e
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv)
+SELECT patient_id, label, make_timestamp(reach) AS gap_begin, ts AS gap_end, (s - reach) / 1e6 AS gap_seconds
+FROM f WHERE reach IS NOT NULL AND s - reach > 10000000
+"""
