@@ -18,7 +18,7 @@ from vitalspark.operators.definitions import (
     join_window_definitions,
     wave_definitions_asof,
 )
-from vitalspark.operators.reshape import unique_sorted
+from vitalspark.operators.reshape import discover_names, unique_sorted
 from vitalspark.operators.sequences import (
     BUCKET,
     interval_gaps,
@@ -78,8 +78,7 @@ def read_waves_sliced(wh: Warehouse, begin: Instant, end: Instant, labels: list[
 
 def channels_present(wh: Warehouse, begin: Instant, end: Instant, patients=None) -> list[str]:
     """Labels with at least one chunk in the window, found before any decoding."""
-    rows = read_wave_chunks(wh, begin, end, patients).select("label").distinct().collect()
-    return sorted(r.label for r in rows if r.label is not None)
+    return discover_names(read_wave_chunks(wh, begin, end, patients), "label")
 
 
 # -- jobs ---------------------------------------------------------------------------------
