@@ -62,13 +62,13 @@ def instant_readings(labelled: DataFrame, sub_label: str, for_sequences: bool =
 def hourly_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly n, min, max, mean and population SD of every vital sign per patient.
 
-    Exact repeats count once. The rows are shuffled once, on (patient, hour): the
-    de-duplication and the hourly aggregation both reuse that partitioning.
+    Exact repeats count once. They are removed before labelling (a fact's definition and
+    hour follow from its id and instant), on a shuffle hashed by the whole measurement key,
+    so a patient with many rows spreads over all tasks; the hourly aggregation is then
+    combined map-side and shuffles one row per group and task.
     """
     wh = open_warehouse(spark, data_dir)
-    labelled = (labelled_numerics(wh).withColumn("hour", F.date_trunc("hour", "ts"))
-                .repartition("patient_id", "hour"))
-    distinct = labelled.dropDuplicates(["patient_id", "hour", "ts", "numeric_id", "value"])
+    distinct = labelled_numerics(wh, distinct=True).withColumn("hour", F.date_trunc("hour", "ts"))
     return distinct.groupBy("patient_id", "sub_label", "hour").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg(F.col("value").cast("double")).alias("mean_value"),
