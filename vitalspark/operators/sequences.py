@@ -115,12 +115,16 @@ def number_runs(df: DataFrame, keys: list[str], order_col: str, starts: str,
 
 
 def trailing_window(df: DataFrame, keys: list[str], order_col: str, value_col: str,
-                    span_micros: int, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                    span_micros: int, bucket_micros: int = MICROS_PER_HOUR,
+                    greatest_per_instant: bool = False) -> DataFrame:
     """For each row, count and mean of ``value_col`` over rows of its key with
     ``order_col`` in ``(t - span, t]``.
 
     Each row is placed in its own time bucket and, when it lies within ``span`` of the next
     bucket, copied there as context, so every bucket holds all rows its windows look at.
+    With ``greatest_per_instant`` rows sharing a key and instant are first reduced to one
+    row with their greatest value; that reduction runs on the window's own (key, bucket)
+    partitioning, so the rows are shuffled once for both.
     """
     if span_micros > bucket_micros:
         bucket_micros = span_micros
@@ -136,6 +140,10 @@ def trailing_window(df: DataFrame, keys: list[str], order_col: str, value_col: s
     placed = (placed.withColumn("_p", F.explode("_placement"))
               .withColumn(BUCKET, F.col("_p.b")).withColumn("_ctx", F.col("_p.ctx"))
               .drop("_placement", "_p"))
+    if greatest_per_instant:
+        placed = (placed.repartition(*keys, BUCKET)
+                  .groupBy(*keys, BUCKET, order_col, "_t", "_ctx")
+                  .agg(F.max(value_col).alias(value_col)))
     w = (Window.partitionBy(*keys, BUCKET).orderBy("_t")
          .rangeBetween(-(span_micros - 1), Window.currentRow))
     return (placed.withColumn("n_window", F.count(value_col).over(w))

@@ -146,10 +146,12 @@ def desaturation_episodes(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def rolling_heart_rate(spark: SparkSession, data_dir: str, span_s: int = 300) -> DataFrame:
-    """Trailing ``span_s``-second mean of heart rate at every heart-rate reading."""
+    """Trailing ``span_s``-second mean of heart rate at every heart-rate reading (one reading
+    per instant, the greatest value). The readings are shuffled once, on (patient, hour)."""
     wh = open_warehouse(spark, data_dir)
-    hr = instant_readings(labelled_numerics(wh, sub_labels=["HR"]), "HR")
-    rolled = trailing_window(hr, ["patient_id"], "ts", "value", span_s * MICROS_PER_SECOND)
+    hr = labelled_numerics(wh, sub_labels=["HR"]).select("patient_id", "ts", "value")
+    rolled = trailing_window(hr, ["patient_id"], "ts", "value", span_s * MICROS_PER_SECOND,
+                             greatest_per_instant=True)
     return rolled.select("patient_id", "ts", F.col("value").alias("hr"),
                          F.col("n_window").alias("n_5min"), F.col("mean_window").alias("hr_5min_mean"))
 
