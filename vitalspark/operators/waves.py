@@ -18,6 +18,7 @@ from vitalspark.functions.waves import (
     word_to_int16,
 )
 from vitalspark.operators.reshape import pivot_max
+from vitalspark.operators.sequences import BUCKET, GROUP, partition_for_sequences
 
 CALIBRATION = ["abs_upper", "abs_lower", "scaled_upper", "scaled_lower"]
 
@@ -47,10 +48,19 @@ def unfold_chunks(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def resolve_overlaps(samples: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One value per (patient, channel, instant): the greatest of overlapping samples."""
+def resolve_overlaps(samples: DataFrame, keys: list[str] | None = None,
+                     sequence_keys: list[str] | None = None) -> DataFrame:
+    """One value per (patient, channel, instant): the greatest of overlapping samples.
+
+    With ``sequence_keys`` the samples are hash-partitioned by those keys and the hour first
+    (the layout of :mod:`vitalspark.operators.sequences`), and resolved within it, so a
+    sequence operator that follows needs no second shuffle of the samples.
+    """
     keys = keys or ["patient_id", "label", "ts"]
-    return samples.groupBy(*keys).agg(F.max("value").alias("value"))
+    if sequence_keys is None:
+        return samples.groupBy(*keys).agg(F.max("value").alias("value"))
+    parted = partition_for_sequences(samples, sequence_keys, "ts")
+    return parted.groupBy(GROUP, BUCKET, *keys).agg(F.max("value").alias("value"))
 
 
 def align_channels(samples: DataFrame, channels: list[str]) -> DataFrame:

@@ -199,8 +199,9 @@ def wave_flatlines(spark: SparkSession, data_dir: str, begin: Instant = DEFAULT_
                    min_seconds: float = 2.0) -> DataFrame:
     """Stretches where a channel stays at one value for ``min_seconds`` or more, with no two
     neighbouring samples more than ``max_gap_ms`` apart."""
-    resolved = _resolved_samples(open_warehouse(spark, data_dir), begin, end)
     keys = ["patient_id", "label"]
+    resolved = resolve_overlaps(read_wave_samples(open_warehouse(spark, data_dir), begin, end),
+                                sequence_keys=keys)
     seq = with_neighbors(resolved, keys, "ts", ["value"])
     starts = (F.col("prev_ts").isNull() | (F.col("value") != F.col("prev_value"))
               | (F.unix_micros("ts") - F.unix_micros("prev_ts") > max_gap_ms * 1000))
