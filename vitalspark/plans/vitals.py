@@ -77,10 +77,14 @@ def hourly_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, sub-label and day: distinct whole seconds holding a value, first and last
-    instant, and the covered share of the day. One shuffle, on (patient, day)."""
+    instant, and the covered share of the day.
+
+    The per-second step is hashed by (patient, sub-label, day, second), so a patient-day of
+    any size spreads over all tasks; the daily totals are then combined map-side and shuffle
+    one row per group and task.
+    """
     wh = open_warehouse(spark, data_dir)
     per_second = (labelled_numerics(wh).withColumn("day", F.to_date("ts"))
-                  .repartition("patient_id", "day")
                   .groupBy("patient_id", "sub_label", "day", F.date_trunc("second", "ts").alias("_s"))
                   .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")))
     return per_second.groupBy("patient_id", "sub_label", "day").agg(
