@@ -185,9 +185,11 @@ def stay_bounds_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stays in the same (trimmed) bed whose closed ranges overlap by more than 0 s.
 
-    Stays are cut into UTC days and paired only within (bed, day); a pair is kept in the
-    day its overlap begins, so it appears once. Open stays run to the latest catalogue
-    instant, after which no overlap can begin.
+    An overlap begins where the later of the two stays begins, inside the earlier one. So
+    each stay probes, with its begin day only, the stays of its bed cut into UTC days
+    (an equi-join on (bed, day)) for an earlier-begun stay still running: every pair is met
+    once, in the day its overlap begins, and long overlaps are not paired again each day.
+    Open stays run to the latest catalogue instant, after which no overlap can begin.
     """
     stays = (open_warehouse(spark, data_dir).stays.where(F.col("data_begin").isNotNull())
              .select("patient_id", F.trim("bed_label").alias("bed"), "data_begin", "data_end"))
@@ -197,19 +199,20 @@ def bed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "overlap_begin timestamp, overlap_end timestamp, overlap_hours double")
     horizon = F.timestamp_micros(F.lit(horizon_us))
     stop = F.least(F.coalesce("data_end", horizon), horizon)
-    days = stays.withColumn("_day", F.explode(F.sequence(
-        F.floor(F.unix_micros("data_begin") / MICROS_PER_DAY),
-        F.greatest(F.floor(F.unix_micros(stop) / MICROS_PER_DAY), F.floor(F.unix_micros("data_begin") / MICROS_PER_DAY)))))
-    a = days.select(*[F.col(c).alias(f"a_{c}") for c in days.columns])
-    b = days.select(*[F.col(c).alias(f"b_{c}") for c in days.columns])
-    pairs = a.join(b, (F.col("a_bed") == F.col("b_bed")) & (F.col("a__day") == F.col("b__day"))
-                   & (F.col("a_patient_id") < F.col("b_patient_id")))
-    ob = F.greatest("a_data_begin", "b_data_begin")
+    begin_day = F.floor(F.unix_micros("data_begin") / MICROS_PER_DAY)
+    running = stays.withColumn("_day", F.explode(F.sequence(
+        begin_day, F.greatest(F.floor(F.unix_micros(stop) / MICROS_PER_DAY), begin_day))))
+    a = running.select(*[F.col(c).alias(f"a_{c}") for c in running.columns])
+    b = stays.withColumn("_day", begin_day).select(*[F.col(c).alias(f"b_{c}") for c in running.columns])
+    earlier = ((F.col("a_data_begin") < F.col("b_data_begin"))
+               | ((F.col("a_data_begin") == F.col("b_data_begin")) & (F.col("a_patient_id") < F.col("b_patient_id"))))
+    pairs = a.join(b, (F.col("a_bed") == F.col("b_bed")) & (F.col("a__day") == F.col("b__day")) & earlier)
+    ob = F.col("b_data_begin")
     oe = F.least("a_data_end", "b_data_end")
-    overlaps = pairs.where((oe.isNull() | (oe > ob))
-                           & (F.col("a__day") == F.floor(F.unix_micros(ob) / MICROS_PER_DAY)))
+    overlaps = pairs.where(oe.isNull() | (oe > ob))
     return overlaps.select(
-        F.col("a_patient_id").alias("patient_id_a"), F.col("b_patient_id").alias("patient_id_b"),
+        F.least("a_patient_id", "b_patient_id").alias("patient_id_a"),
+        F.greatest("a_patient_id", "b_patient_id").alias("patient_id_b"),
         F.col("a_bed").alias("bed_label"), ob.alias("overlap_begin"), oe.alias("overlap_end"),
         (seconds_between(oe, ob) / 3600.0).alias("overlap_hours"))
 
