@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitalspark.session import job_folder
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the session."""
@@ -48,3 +50,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """Read a written table; with ``schema`` an empty partitioned table reads as no rows."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result under the shared checkpoint folder and read it back.
+
+    Later steps then start from files that every executor can read, so losing an executor
+    repeats little work. Unlike ``checkpoint()`` the result carries its true size, which
+    lets the planner choose its joins, also after many rounds of an iterative job.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unstage(df: DataFrame) -> None:
+    """Delete the files of a result that ``stage`` wrote in this run."""
+    spark = df.sparkSession
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
