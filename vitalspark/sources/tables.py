@@ -60,7 +60,7 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     lets the planner choose its joins, also after many rounds of an iterative job.
     """
     path = job_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
