@@ -182,7 +182,7 @@ def plain_phrases(text):
 def test_license_places(spark, odd_texts):
     texts = [*odd_texts, "Released under the MIT License.", "mit license, MIT-LICENSE mit", "MIT a License cc, BY cc-by",
              "x Licensed under the new Apache License, Version 2.0 y", "the GNU General Public License" + " or" * 50,
-             "gnu general public", "Éapache license apache\nlicense"]
+             "gnu general public", "Éapache license apache\nlicense", "MİT license mıt License"]
     docs = table(spark, texts)
     got = license_scan.scan_licenses(docs.union(docs.where("doc_id = 9"))).collect()
     assert len(got) == len(texts) + 1

@@ -39,53 +39,43 @@ NOTICES = [
     ("mit", "released under the mit license"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
-#: Longest gram; shorter templates are matched as a whole.
-GRAM = 3
+#: Words of ASCII letters in lower case, digits and all characters beyond ASCII. The separators
+#: are listed one by one, which the pattern matcher turns into a single table.
+WORD = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isalnum() or chr(c).isupper()) + "]+"
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case; all other characters stay, unlike with ``lower``."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
-def words(text: Column) -> Column:
-    """Words of ASCII letters, digits and all other characters beyond ASCII, A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(WORD), 0)
 
-
-def template_grams(spark: SparkSession, templates: list[tuple[str, str]], longest: int = GRAM) -> DataFrame:
-    """One row per gram of a template: ``template`` (its index), ``label``, ``size`` (its
-    words), ``at`` (the gram's position), ``gram`` (its words) and its length ``k``."""
+def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """One row per two-word gram of a template: ``template`` (its index), ``label``, ``size`` (its
+    words), ``at`` (the gram's position) and the gram's words ``one`` and ``two``."""
     rows = []
     for i, (label, text) in enumerate(templates):
         found = re.findall(WORD, text.lower())
-        k = min(2 if len(found) < 4 else longest, len(found))
-        rows += [(i, label, len(found), at, " ".join(found[at:at + k]), k) for at in range(len(found) - k + 1)]
-    return spark.createDataFrame(rows, "template int, label string, size int, at int, gram string, k int")
+        if len(found) < 2:
+            raise ValueError(f"a template needs two words: {text!r}")
+        rows += [(i, label, len(found), at, *found[at:at + 2]) for at in range(len(found) - 1)]
+    return spark.createDataFrame(rows, "template int, label string, size int, at int, one string, two string")
 
 
 def gram_votes(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """Every place where a gram of ``templates`` stands in ``docs(doc_id, text)``: one row with
     the document (``doc_id``, ``text_hash``), the template's columns, the gram's first word in
     the text (``word``) and the ``diagonal`` it votes for."""
-    grams = template_grams(docs.sparkSession, templates)
-    lengths = sorted({row.k for row in grams.select("k").distinct().collect()})
-
-    def gram_hash(k: Column, word_at) -> Column:
-        code = F.lit(None).cast("long")
-        for n in lengths:
-            code = F.when(k == n, F.xxhash64(F.lit(n), *[word_at(i) for i in range(n)])).otherwise(code)
-        return code
-
-    split = F.split("gram", " ")
-    grams = grams.withColumn("_key", gram_hash(F.col("k"), lambda i: F.get(split, F.lit(i))))
-    rolling = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
-               .where(F.size("w") > 0)
-               .select("*", F.explode(F.sequence(F.lit(0), F.size("w") - 1)).alias("word"))
-               .select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_k"))
-               .withColumn("_code", gram_hash(F.col("_k"), lambda i: F.get("w", F.col("word") + i))))
-    return (rolling.join(F.broadcast(grams), F.col("_code") == F.col("_key"))
-            .where(F.array_join(F.slice("w", F.col("word") + 1, F.col("k")), " ") == F.col("gram"))
-            .select("doc_id", "text_hash", "template", "label", "size", "k", "at", "word",
-                    (F.col("word") - F.col("at")).alias("diagonal")))
+    grams = template_grams(docs.sparkSession, templates).withColumn("_key", F.xxhash64("one", "two"))
+    word = F.col("word")
+    rolling = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                           F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), 0).alias("w"))
+               .where(F.size("w") > 1)
+               .select("*", F.explode(F.sequence(F.lit(0), F.size("w") - 2)).alias("word"))
+               .withColumn("_code", F.xxhash64(F.get("w", word), F.get("w", word + 1))))
+    same = (F.get("w", word) == F.col("one")) & (F.get("w", word + 1) == F.col("two"))
+    return (rolling.join(F.broadcast(grams), F.col("_code") == F.col("_key")).where(same)
+            .select("doc_id", "text_hash", "template", "label", "size", "at", "word",
+                    (word - F.col("at")).alias("diagonal")))
 
 
 def places(votes: DataFrame, shift: int = 2, least: float = 0.6) -> DataFrame:
@@ -97,10 +87,10 @@ def places(votes: DataFrame, shift: int = 2, least: float = 0.6) -> DataFrame:
     the words is dropped. With ``shift=0, least=1`` the template's words must stand
     consecutively. Rows with equal id and text are one document here.
     """
-    place = ["doc_id", "text_hash", "template", "label", "size", "k"]
+    place = ["doc_id", "text_hash", "template", "label", "size"]
     lines = votes.groupBy(*place, "diagonal").agg(
         F.collect_set("at").alias("seen"), F.min("word").alias("first_word"),
-        F.max(F.col("word") + F.col("k")).alias("end_word"))
+        F.max(F.col("word") + 2).alias("end_word"))
     if shift:
         along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
         apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > shift, F.lit(False))
@@ -108,7 +98,7 @@ def places(votes: DataFrame, shift: int = 2, least: float = 0.6) -> DataFrame:
                  .groupBy(*place, "_place").agg(
                      F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
                      F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")))
-    stand = F.array_distinct(F.flatten(F.transform("seen", lambda at: F.sequence(at, at + F.col("k") - 1))))
+    stand = F.array_distinct(F.flatten(F.transform("seen", lambda at: F.array(at, at + 1))))
     return (lines.withColumn("share", F.size(stand) / F.col("size")).where(F.col("share") >= least)
             .select("doc_id", "text_hash", "template", "label", "first_word", "end_word", "share"))
 
@@ -137,7 +127,7 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
         joined_labels(F.when(is_phrase, F.col("label"))).alias("base_labels"),
         joined_labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.size(words(F.col("text"))).cast("long").alias("n_words"))
+                       F.coalesce(F.regexp_count(lower_ascii(F.col("text")), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     return rows.join(found, same, "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
