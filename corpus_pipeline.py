@@ -18,10 +18,9 @@ from vitalspark.sources.tables import stage
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` becomes the predicted one. Texts that are
     NULL or have no letter go."""
-    model = language_id.fit(docs)
-    found = docs.withColumn("_l", language_id.language_column(F.col("text"), model, spark))
-    return (found.where(F.col("_l.lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.col("_l.lang_pred")).select(*docs.columns))
+    found = language_id.identify(docs, language_id.fit(docs))
+    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

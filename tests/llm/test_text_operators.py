@@ -205,10 +205,13 @@ def test_languages_are_told_apart(spark, odd_texts):
     assert sum(a == b for a, b in zip(found, ["de"] * 40 + ["en"] * 40)) >= 78
     assert ((scores >= 0) & (scores <= 1)).all()
     docs = table(spark, [*odd_texts, "12 !!", "漢字"])
-    from pyspark.sql import functions as F
-    got = {r.doc_id: r.l for r in docs.select("doc_id", language_id.language_column(F.col("text"), model, spark).alias("l")).collect()}
-    assert {i for i, l in got.items() if l.lang_pred == "und"} == {0, 1, 2, len(odd_texts)}
+    found = language_id.identify(docs.withColumnRenamed("word", "score"), model)
+    assert found.columns == ["doc_id", "text", "source", "key", "lang_pred", "score"]
+    got = {r.doc_id: r for r in found.collect()}
+    assert {i for i, r in got.items() if r.lang_pred == "und"} == {0, 1, 2, len(odd_texts)}
     assert got[5].lang_pred == "en"
+    unlearned = language_id.identify(docs, language_id.fit(labelled.where("lang is null"))).collect()
+    assert {(r.lang_pred, r.score) for r in unlearned} == {("und", 0.0)}
 
 
 def test_cross_parsing_counts_longest_pieces():

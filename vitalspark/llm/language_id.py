@@ -10,12 +10,16 @@ each step into one look-up for thousands of pieces of text together.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
+
+from vitalspark.llm import text as tx
 
 #: Bounds of the sample that a language is learned from: texts, and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 600
@@ -25,7 +29,7 @@ BLANK, UNSEEN = 0, 1
 #: phrase, to every language alike.
 PIECE = 512
 #: Texts parsed together have about this many characters, unless one has more.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 20
 
 UNDETERMINED = "und"
 
@@ -186,25 +190,27 @@ def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHAR
     return learn(samples)
 
 
-def language_column(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """``lang_pred`` and ``score`` of a text as a struct. A text that is NULL or has no letter is
-    ``und`` with score 0, as is every text if the model has no language."""
-    shared = spark.sparkContext.broadcast(model)
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` for its ``text``, in place of columns of these
+    names. A text that is NULL or has no letter is ``und`` with score 0, as is every text if
+    the model has no language. All rows and other columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def of(texts: pd.Series) -> pd.DataFrame:
-        known = shared.value
-        if not known.languages:
-            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
-        found, score = predict([None if pd.isna(t) else t for t in texts], known)
-        return pd.DataFrame({"lang_pred": found, "score": score})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in tx.slices(batch):
+                found, score = [UNDETERMINED] * rows.num_rows, np.zeros(rows.num_rows)
+                if shared.value.languages:
+                    found, score = predict(rows["text"].to_pylist(), shared.value)
+                yield tx.replaced(rows, lang_pred=pa.array(found, pa.string()), score=pa.array(score))
 
-    return F.pandas_udf(of, "lang_pred string, score double")(text)
+    kept = docs.drop("lang_pred", "score")
+    return docs.mapInArrow(run, StructType([*kept.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType()))
 
 
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; a third of them is held out from learning."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    model = fit(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), language_column(F.col("text"), model, spark).alias("_l")) \
-        .select("doc_id", "held_out", "_l.lang_pred", "_l.score")
+    found = identify(docs.select("doc_id", held_out.alias("held_out"), "text"), fit(docs.where(~held_out)))
+    return found.select("doc_id", "held_out", "lang_pred", "score")

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalspark.llm import text as tx
 from vitalspark.sources.tables import stage
 
 #: How the byte-level vocabulary cuts a text before merging bytes.
@@ -52,7 +53,7 @@ def tokenize(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, at = encoder(ranks_file).encode_ordinary, TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for rows in tx.slices(batch):
                 ids = [np.array([*encode(text or ""), end_id], "<u4") for text in rows["text"].to_pylist()]
                 n = np.fromiter(map(len, ids), np.int64, len(ids))
                 begins = at + np.cumsum(n) - n
@@ -84,7 +85,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 0)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 n, first = rows["n"].to_numpy(), rows["first"].to_numpy()
                 opened = first // length
                 pieces = (first + n - 1) // length - opened + 1

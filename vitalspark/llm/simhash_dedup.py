@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.llm import text as tx
 from vitalspark.llm.blocks import block_pairs
 from vitalspark.operators.graph import pair_components
 from vitalspark.sources.tables import stage
@@ -51,12 +51,17 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprint_column(text: Column, shingle: int = 3, seed: int = 42) -> Column:
-    """``fingerprint`` as a column of signed longs with the same bits."""
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, shingle, seed) for t in texts], np.uint64).view(np.int64))
+def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``fingerprint``, a signed long, of ``docs(doc_id, text)``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in tx.slices(batch):
+                found = np.array([fingerprint(t, shingle, seed) for t in rows["text"].to_pylist()], np.uint64)
+                yield tx.replaced(rows.drop_columns(["text"]), fingerprint=pa.array(found.view(np.int64)))
 
-    return F.pandas_udf(of, "long")(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text") \
+        .mapInArrow(run, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def _links(prints: np.ndarray, sides: np.ndarray, segment: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,8 +135,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3, block: int = 512) ->
 def _grouped(docs: DataFrame, shingle: int, max_bits: int, seed: int) -> DataFrame:
     """A row per row of ``docs`` with its id, text hash and fingerprint, its group (a fingerprint)
     and the group's smallest id."""
-    prints = stage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                               fingerprint_column(F.col("text"), shingle, seed).alias("fingerprint")), "fingerprints")
+    prints = stage(fingerprints(docs, shingle, seed), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = pair_components(near_fingerprints(distinct, max_bits)).toDF("fingerprint", "group")
     distinct = stage(distinct.join(groups, "fingerprint", "left")

@@ -18,11 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalspark.llm import text as tx
 from vitalspark.sources.tables import stage
@@ -214,10 +214,13 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.array_sort(F.collect_list(F.array("first_word", "end_word"))).alias("_cuts"))
 
-    def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([t if c is None else without(t, c) for t, c in zip(texts, cuts)], dtype=object)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in tx.slices(batch):
+                texts = [t if c is None else without(t, c) for t, c in zip(rows["text"].to_pylist(), rows["_cuts"].to_pylist())]
+                yield tx.replaced(rows.drop_columns(["_cuts"]), text=pa.array(texts, pa.string()))
 
-    def without(text: str, cuts: np.ndarray) -> str:
+    def without(text: str, cuts: list[list[int]]) -> str:
         raw = text.encode()
         begins, ends, _ = tx.words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
         kept, at = [], 0
@@ -227,9 +230,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return b"".join([*kept, raw[at:]]).decode().strip()
 
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(cuts, same, "left")
-    cut_text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.pandas_udf(cut, "string")("text", "_cuts"))
-    return joined.withColumn("text", cut_text).select(*docs.columns)
+    joined = docs.join(cuts, same, "left").select(*docs.columns, "_cuts")
+    others = [f for f in docs.schema.fields if f.name != "text"]
+    return joined.mapInArrow(cut, StructType([*others, docs.schema["text"]])).select(*docs.columns)
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds the working arrays.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Bytes with A-Z in lower case.
@@ -69,6 +69,12 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         start = stop
 
 
+def replaced(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """``batch`` with new columns at its end, which take the place of those of the same names."""
+    kept = [n for n in batch.schema.names if n not in columns]
+    return pa.RecordBatch.from_arrays([*(batch[n] for n in kept), *columns.values()], [*kept, *columns])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and for each text the index of its first word
     (with the number of words at the end)."""
