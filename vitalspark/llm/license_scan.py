@@ -78,7 +78,7 @@ def gram_votes(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
                     (word - F.col("at")).alias("diagonal")))
 
 
-def places(votes: DataFrame, shift: int = 2, least: float = 0.6) -> DataFrame:
+def places(votes: DataFrame, shift: int = 2, least: float = 0.75) -> DataFrame:
     """``gram_votes`` to the places of templates: ``doc_id``, ``text_hash``, ``template``,
     ``label``, ``first_word``, ``end_word`` (words from 0) and ``share``, the part of the
     template's words that stand there.
