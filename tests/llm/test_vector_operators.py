@@ -54,6 +54,18 @@ def test_near_vectors_match_all_pairs(spark, vectors, block):
             assert (r.n_links, r.component_id) == (0, i)
 
 
+def test_a_dense_group_keeps_its_links(spark):
+    draw = np.random.default_rng(2)
+    points = draw.standard_normal((1500, 32))
+    points[:500] = points[0] + 0.12 * draw.standard_normal((500, 32))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum() - len(points)
+    got = embedding_dedup.near_vectors(table, block=200).collect()
+    assert 0.95 * true <= sum(r.n_links for r in got) <= true
+    assert {r.component_id for r in got if r.vec_id < 500} == {0}
+
+
 def test_near_vectors_without_any(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_vectors(empty).count() == 0

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found through a pivot-permutation index.
 
-Reference vectors (pivots) are drawn from the data, and each vector is described by its
+Reference vectors (pivots) that lie well apart are drawn from the data, and each vector is described by its
 nearest pivots in order. Near vectors see the pivots in nearly the same order, so a vector is
 filed under its first few pivots, and within such an inverted list only vectors that share
 enough of their nearest pivots are compared. The number of pivots grows with the square root
@@ -35,6 +35,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def apart(vectors: np.ndarray, most: float = 0.7) -> np.ndarray:
+    """``vectors`` without those that have a cosine above ``most`` with an earlier one. A dense
+    group would otherwise give many pivots, each nearest to a few of its members."""
+    unit, kept = _unit(vectors), []
+    for i in range(len(unit)):
+        if not kept or (unit[kept] @ unit[i]).max() <= most:
+            kept.append(i)
+    return vectors[kept]
+
+
 def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
     """``classes(class, rows, embedding)`` with ``near``, the nearest pivots in order."""
     shared = classes.sparkSession.sparkContext.broadcast(_unit(pivots))
@@ -111,7 +121,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, block: int = 1024) ->
     pivots = max(DESCRIBED, math.ceil(PIVOTS * math.sqrt(classes.count())))
     drawn = classes.orderBy("class").limit(pivots).select("embedding").toArrow()["embedding"]
 
-    filed = (describe(classes.select("class", "rows", "embedding"), matrix(drawn))
+    filed = (describe(classes.select("class", "rows", "embedding"), apart(matrix(drawn)))
              .withColumn("pivot", F.explode(F.slice("near", 1, FILED))))
     found = stage(block_pairs(stage(filed, "lists"), "pivot", "class", block).groupBy("pivot", "low", "high")
                   .applyInArrow(_links(least), "class long, links long, towards long"), "near")
