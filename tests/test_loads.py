@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck
+from vitalspark.operators import merge
 from vitalspark.plans import alerts, ingest
 from vitalspark.schemas import SchemaMismatch
 from vitalspark.sources.tables import read_table
@@ -104,3 +105,46 @@ def test_episode_merge_spans_batches_and_replays(spark):
     assert results[0] == results[1] == results[2]
     first = [r for r in results[0] if r[0] == "a1"][0]
     assert first[2] == str(t0.replace(tzinfo=None)) and first[5:] == ("2", "3")
+
+
+def test_late_row_moves_an_episode_to_an_earlier_day(spark):
+    schema = "ts timestamp, alert_id string, patient_id string, source bigint, code bigint, label string"
+    at = [dt.datetime(2031, 2, day, 12, tzinfo=dt.timezone.utc) for day in (10, 11, 12)]
+    days = [spark.createDataFrame([(t, "a1", "p1", 1, 3, "x")], schema) for t in at]
+    for order in ([2, 1], [1, 2], [2, 0, 1], [2, 1, 1, 2, 0, 2]):
+        target = tempfile.mkdtemp(prefix="episodes-")
+        for i in order:
+            out = alerts.merge_episode_batch(days[i], target).collect()
+        assert [(r.alert_id, r.begin, r.end) for r in out] == [
+            ("a1", at[min(order)].replace(tzinfo=None), at[2].replace(tzinfo=None))]
+
+
+def test_a_crash_between_delete_and_replace_loses_nothing(spark, monkeypatch):
+    t0 = dt.datetime(2031, 2, 10, tzinfo=dt.timezone.utc)
+    target = tempfile.mkdtemp(prefix="upsert-")
+    ingest.upsert_measurements(_measurements(spark, [(t0, 1, "p1", 70.0)]), target)
+
+    def crash(df, path, partition_by=None, mode="overwrite"):
+        for folder in os.listdir(path):
+            if folder.startswith("day="):  # the old partition is gone, the new one not yet there
+                os.rename(os.path.join(path, folder), os.path.join(path, "_gone"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "write_table", crash)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.upsert_measurements(_measurements(spark, [(t0, 2, "p1", 95.0)]), target)
+    later = ingest.upsert_measurements(_measurements(spark, [(t0 + dt.timedelta(days=3), 1, "p1", 60.0)]), target)
+    assert sorted(r.value for r in later.collect()) == [60.0, 70.0, 95.0]
+
+
+def test_a_merge_reads_only_the_partitions_it_touches(spark):
+    t0 = dt.datetime(2031, 2, 10, tzinfo=dt.timezone.utc)
+    target = tempfile.mkdtemp(prefix="upsert-")
+    rows = ingest.upsert_measurements(_measurements(spark, [(t0 + dt.timedelta(days=i), 1, "p", 1.0) for i in range(5)]), target)
+    assert rows.count() == 5
+    table = read_table(spark, target)
+    touched = merge.in_partitions(table, "day", [t0.date()])
+    assert len(touched.inputFiles()) == 5 and touched.count() == 1
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan

@@ -1,22 +1,56 @@
 """Keyed merges into Parquet tables, partition by partition.
 
-Plain Parquet has no MERGE statement, so a merge rewrites only the partitions it touches:
-the touched partitions' current rows and the incoming rows are combined, the result is
-checkpointed to the shared checkpoint folder (which cuts it loose from the files about to
-be replaced), and the partitions are overwritten with dynamic partition overwrite. Every
-combine rule here (set union, greatest value, earliest/latest instant) is idempotent and
-order-free, so replaying a batch - after a failure or on purpose - changes nothing.
+Plain Parquet has no MERGE statement, so a merge reads the partitions it touches - named as
+literal values, so no others are read - combines their rows with the incoming ones and
+replaces them. Every combine rule here (set union, greatest value, earliest/latest instant)
+is idempotent and order-free, so replaying a batch - after a failure or on purpose - changes
+nothing.
+
+Replacing partitions is not atomic: a crash between deleting an old one and moving in the new
+one would lose rows. The merged rows are therefore written to the shared folder first, and the
+table's ``_pending`` file names them until the replacement is complete. The next merge into
+the table starts by finishing what that file names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.session import checkpoint_root
-from vitalspark.sources.tables import read_table, table_exists, write_table
+from vitalspark.sources.tables import read_file, read_table, stage, table_exists, unstage, write_file, write_table
+
+
+def replace_partitions(rows: DataFrame, target: str, partition_col: str) -> None:
+    """Replace the partitions of ``target`` that ``rows`` fall into, safe against crashes."""
+    staged = stage(rows, "merge")
+    files = staged.inputFiles()
+    if files:
+        write_file(rows.sparkSession, f"{target}/_pending", f"{partition_col}\n{files[0].rsplit('/', 1)[0]}")
+        write_table(staged, target, partition_by=[partition_col])
+        write_file(rows.sparkSession, f"{target}/_pending", "")
+        unstage(staged)
+
+
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Complete a replacement that was cut off; without one nothing happens."""
+    pending = read_file(spark, f"{target}/_pending")
+    if pending:
+        partition_col, folder = pending.split("\n")
+        write_table(spark.read.parquet(folder), target, partition_by=[partition_col])
+        write_file(spark, f"{target}/_pending", "")
+
+
+def partitions_of(rows: DataFrame, partition_col: str) -> list:
+    """The partitions that ``rows`` fall into: no more than the table has or gets."""
+    return [row[0] for row in rows.select(partition_col).distinct().collect()]
+
+
+def in_partitions(table: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """The rows of some partitions, as a filter that keeps all other files from being read."""
+    inside = F.col(partition_col).isin([v for v in values if v is not None])
+    return table.where(inside | F.col(partition_col).isNull() if None in values else inside)
 
 
 def merge_partitions(incoming: DataFrame, target: str, partition_col: str,
@@ -27,16 +61,13 @@ def merge_partitions(incoming: DataFrame, target: str, partition_col: str,
     and returns the rows those partitions should hold (including ``partition_col``).
     """
     spark = incoming.sparkSession
-    checkpoint_root(spark)
+    finish_replacement(spark, target)
+    rows = incoming
     if table_exists(spark, target):
-        touched = incoming.select(F.col(partition_col).alias("_part")).distinct()
-        table = read_table(spark, target, incoming.schema)
-        current = table.join(touched, table[partition_col].eqNullSafe(touched["_part"]), "left_semi")
+        current = in_partitions(read_table(spark, target, incoming.schema), partition_col,
+                                partitions_of(incoming, partition_col))
         rows = current.unionByName(incoming.select(*current.columns))
-    else:
-        rows = incoming
-    merged = combine(rows).checkpoint()
-    write_table(merged, target, partition_by=[partition_col])
+    replace_partitions(combine(rows), target, partition_col)
 
 
 def merge_distinct(incoming: DataFrame, target: str, partition_col: str) -> None:
@@ -58,24 +89,31 @@ def merge_rows_by_key(incoming: DataFrame, target: str, key: str, partition_col:
     """Upsert of keyed rows whose partition may move (for example an episode whose begin,
     and so its day, moves earlier when an earlier row arrives).
 
-    Existing rows with an incoming key are found with a semi-join on the key column only;
-    the partitions they sit in and the partitions of the merged rows are rewritten.
-    ``reduce`` folds several rows of one key into one; ``partition_of`` adds the partition
-    column to the reduced rows.
+    The partitions that hold incoming keys are looked up by the key column alone; only these
+    and the partitions of the merged rows are read and replaced. ``reduce`` folds several rows
+    of one key into one; ``partition_of`` adds the partition column to the reduced rows. A
+    partition that all rows leave keeps one row with a NULL key, which takes no part in merges
+    and which readers leave out (``keyed_rows``).
     """
     spark = incoming.sparkSession
-    checkpoint_root(spark)
-    first = partition_of(reduce(incoming))
+    finish_replacement(spark, target)
+    incoming = incoming.where(F.col(key).isNotNull())
     if not table_exists(spark, target):
-        write_table(first.checkpoint(), target, partition_by=[partition_col])
+        replace_partitions(partition_of(reduce(incoming)), target, partition_col)
         return
-    table = read_table(spark, target, first.schema)
+    table = read_table(spark, target, partition_of(reduce(incoming)).schema)
     keys = incoming.select(key).distinct()
-    hits = table.join(keys, key, "left_semi")
-    merged = partition_of(reduce(hits.drop(partition_col).unionByName(incoming))).checkpoint()
-    touched = (hits.select(F.col(partition_col).alias("_part"))
-               .union(merged.select(F.col(partition_col).alias("_part"))).distinct())
-    untouched_rows = (table.join(touched, table[partition_col].eqNullSafe(touched["_part"]), "left_semi")
-                      .join(keys, key, "left_anti"))
-    out = untouched_rows.unionByName(merged.select(*table.columns)).checkpoint()
-    write_table(out, target, partition_by=[partition_col])
+    left = partitions_of(table.select(key, partition_col).join(keys, key, "left_semi"), partition_col)
+    hits = in_partitions(table, partition_col, left).join(keys, key, "left_semi")
+    merged = stage(partition_of(reduce(hits.drop(partition_col).unionByName(incoming))), "merged")
+    touched = sorted({*left, *partitions_of(merged, partition_col)}, key=str)
+    others = in_partitions(table, partition_col, touched).where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    emptied = spark.createDataFrame([(v,) for v in left], table.select(partition_col).schema)
+    rows = others.unionByName(merged).unionByName(emptied, allowMissingColumns=True)
+    replace_partitions(rows.select(*table.columns), target, partition_col)
+    unstage(merged)
+
+
+def keyed_rows(table: DataFrame, key: str) -> DataFrame:
+    """The rows of a table kept by ``merge_rows_by_key``."""
+    return table.where(F.col(key).isNotNull())

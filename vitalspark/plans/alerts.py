@@ -154,14 +154,14 @@ def merge_episode_batch(batch_rows: DataFrame, target: str) -> DataFrame:
     attributes. The table is partitioned by the day of ``begin``; only partitions holding a
     touched episode are rewritten. Re-merging a batch changes nothing.
     """
-    from vitalspark.operators.merge import merge_rows_by_key
+    from vitalspark.operators.merge import keyed_rows, merge_rows_by_key
     from vitalspark.sources.tables import read_table
 
     partial = alert_episodes(batch_rows.where(F.col("alert_id").isNotNull())).select(*EPISODE_TABLE_COLUMNS)
     merge_rows_by_key(partial, target, "alert_id", "day", _fold_episodes,
                       lambda eps: eps.withColumn("day", F.to_date("begin")))
     schema = partial.withColumn("day", F.to_date("begin")).schema
-    return read_table(batch_rows.sparkSession, target, schema).select(*EPISODE_TABLE_COLUMNS)
+    return keyed_rows(read_table(batch_rows.sparkSession, target, schema), "alert_id").select(*EPISODE_TABLE_COLUMNS)
 
 
 # -- reference SQL (DuckDB), used by the tests ---------------------------------------------

@@ -12,31 +12,44 @@ from pyspark.sql.types import StructType
 from vitalspark.session import job_folder
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, hpath = _file_system(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    source = fs.open(hpath)
+    text = bytes(source.readAllBytes()).decode()
+    source.close()
+    return text
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; with ``partition_by`` only the touched partitions are replaced."""
-    spark = df.sparkSession
     writer = df.write.mode(mode)
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds committed data: a ``_SUCCESS`` marker, or data files or
     partition folders (dynamic partition overwrite leaves no marker at the root)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return False
     for status in fs.listStatus(hpath):
@@ -68,5 +81,5 @@ def unstage(df: DataFrame) -> None:
     """Delete the files of a result that ``stage`` wrote in this run."""
     spark = df.sparkSession
     for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
-        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        fs, hpath = _file_system(spark, folder)
+        fs.delete(hpath, True)

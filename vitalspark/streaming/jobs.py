@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from vitalspark.operators.definitions import numeric_definitions_asof
 from vitalspark.operators.episodes import enrich_episodes
-from vitalspark.operators.merge import merge_distinct, merge_partitions
+from vitalspark.operators.merge import (finish_replacement, in_partitions, keyed_rows, merge_distinct,
+                                        merge_partitions, partitions_of, replace_partitions)
 from vitalspark.operators.reshape import pivot_max
 from vitalspark.operators.waves import unfold_chunks
 from vitalspark.plans.alerts import merge_episode_batch
@@ -32,7 +33,7 @@ from vitalspark.plans.ingest import NUMERIC_RULES, known_ids, load_rows
 from vitalspark.plans.vitals import LABELLED_CTE
 from vitalspark.schemas import TABLE_SCHEMAS
 from vitalspark.session import checkpoint_root, job_folder
-from vitalspark.sources.tables import read_table, table_exists, write_table
+from vitalspark.sources.tables import read_table, table_exists
 from vitalspark.sources.warehouse import conform
 
 STATUS_BUCKETS = 64
@@ -120,13 +121,13 @@ def hourly_vitals_stream(spark: SparkSession, source: str, defs_path: str, targe
                     .select("ts", "numeric_id", "patient_id", "value", "sub_label")
                     .withColumn("day", F.to_date("ts")))
         merge_distinct(labelled, rows_table, "day")
-        days = labelled.select("day").distinct()
-        rows = read_table(spark, rows_table, labelled.schema).join(days, "day", "left_semi")
+        rows = in_partitions(read_table(spark, rows_table, labelled.schema), "day", partitions_of(labelled, "day"))
         stats = (rows.groupBy("patient_id", "sub_label", F.date_trunc("hour", "ts").alias("hour"), "day")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
                       F.max("value").alias("max_value"),
                       F.avg(F.col("value").cast("double")).alias("mean_value")))
-        write_table(stats.checkpoint(), stats_table, partition_by=["day"])
+        finish_replacement(spark, stats_table)
+        replace_partitions(stats, stats_table, "day")
 
     run_batches(read_stream(spark, source, "numeric_values", files_per_trigger), f"{target}/_checkpoint", handle)
     schema = _ddl(spark, "patient_id string, sub_label string, hour timestamp, n bigint, "
@@ -192,7 +193,7 @@ def alert_episodes_stream(spark: SparkSession, source: str, codes_path: str, tar
     if not table_exists(spark, table):
         episodes = spark.createDataFrame([], schema)
     else:
-        episodes = read_table(spark, table, schema)
+        episodes = keyed_rows(read_table(spark, table, schema), "alert_id")
     from vitalspark.plans.alerts import EPISODE_COLUMNS
 
     return enrich_episodes(episodes.drop("day"), codes).select(*EPISODE_COLUMNS)
