@@ -13,7 +13,7 @@ from vitalspark.functions.time import slice_bounds
 from vitalspark.operators.reshape import pivot_max
 from vitalspark.operators.waves import resolve_overlaps, unfold_chunks
 from vitalspark.plans import models, numerics, stays, vitals
-from vitalspark.sources.warehouse import Warehouse
+from vitalspark.sources.warehouse import Warehouse, open_warehouse
 
 T0 = dt.datetime(2031, 2, 10, tzinfo=dt.timezone.utc)
 PAIR_SCHEMA = ("ts timestamp, patient_id string, label string, samples binary, period_ms int, "
@@ -174,8 +174,10 @@ def test_person_linkage_matches_a_brute_force_union_find(spark):
 
 def test_cohort_columns_match_the_long_rows(spark):
     path = data_dir("sf0.01")
-    wide = numerics.numerics_cohort_columns(spark, path)
     long = numerics.numerics_long(spark, path).where(F.col("sub_label").isin("HR", "SpO2"))
+    patients = sorted(r.patient_id for r in long.select("patient_id").distinct().limit(3).collect())
+    wide = numerics.numerics_cohort_columns(open_warehouse(spark, path), patients)
+    assert patients and len(wide.columns) == 1 + 2 * len(patients)
     for col in wide.columns[1:]:
         patient, sub = col.split("__")
         expected = (long.where((F.col("patient_id") == patient) & (F.col("sub_label") == sub))

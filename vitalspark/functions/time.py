@@ -60,24 +60,11 @@ def in_closed(ts: Column | str, begin: Instant | None, end: Instant | None) -> C
     return cond
 
 
-def add_millis(ts: Column, millis: Column) -> Column:
-    """``ts`` plus a (possibly large) number of milliseconds, exactly."""
-    return F.timestamp_micros(F.unix_micros(ts) + millis.cast("long") * 1000)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds as a double (NULL if either is NULL)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def hour_of(ts: Column | str) -> Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
-
-
-def day_of(ts: Column | str) -> Column:
-    return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
-
-
 def slice_bounds(begin: Instant, end: Instant, interval: dt.timedelta,
                  clip: bool = True) -> list[tuple[dt.datetime, dt.datetime]]:
     """Consecutive slices of ``interval`` anchored at ``begin`` that cover ``[begin, end)``.

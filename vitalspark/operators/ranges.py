@@ -46,7 +46,8 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
 
     NULL values are ignored. Groups are summarised with ``percentile_approx`` (rank error at
     most n/accuracy); the rows between two quantiles that bracket the middle ranks, about
-    4·n/accuracy per group, are then ranked exactly. Should a bracket miss (it cannot with
+    4·n/accuracy per group, are then counted by value and ranked exactly, so a value that
+    most rows share is one row of the ranking. Should a bracket miss (it cannot with
     Spark's guarantee, but it is checked), the group falls back to ranking all its rows.
     """
     margin = 3.0 / accuracy
@@ -68,10 +69,17 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     cand = join_adaptive(bounded, counts, _null_safe(renamed), "inner").drop(*renamed.values())
     cand = cand.withColumn("_ok", (F.col("_below") <= k1) & (F.col("_below") + F.col("_inside") > k2))
     cand = cand.where(~F.col("_ok") | inside)
-    base = F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + base
-    picked = cand.withColumn("_rank", rank).where((F.col("_rank") == k1) | (F.col("_rank") == k2))
-    return picked.groupBy(*keys).agg(F.avg("_v").alias(out))
+    values = cand.groupBy(*keys, "_v").agg(
+        F.count(F.lit(1)).alias("_times"), F.first("_n").alias("_n"),
+        F.first(F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))).alias("_base"))
+    upto = F.sum("_times").over(Window.partitionBy(*keys).orderBy("_v")) + F.col("_base")
+    values = values.withColumn("_upto", upto)
+
+    def holds(rank: Column) -> Column:
+        return ((F.col("_upto") > rank) & (F.col("_upto") - F.col("_times") <= rank)).cast("int")
+
+    middle = values.withColumn("_w", holds(k1) + holds(k2)).where(F.col("_w") > 0)
+    return middle.groupBy(*keys).agg((F.sum(F.col("_v") * F.col("_w")) / 2).alias(out))
 
 
 def _null_safe(renamed: dict[str, str]) -> Column:

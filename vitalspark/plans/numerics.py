@@ -102,29 +102,12 @@ def numerics_asof_definitions(spark: SparkSession, data_dir: str, begin: Instant
     return labelled.select("ts", "patient_id", "numeric_id", "label", "sub_label", "value")
 
 
-def numerics_cohort_columns(spark: SparkSession, data_dir: str, begin: Instant = DEFAULT_BEGIN,
-                            end: Instant = DEFAULT_END, clinical_unit: str = "ICU-A",
-                            sub_labels: tuple[str, ...] = ("HR", "SpO2")) -> DataFrame:
-    """The original multi-patient layout: one row per instant, one column per patient and
-    sub-label, for the stays of one unit that touch the window.
-
-    A unit's stays in a short window are bounded by its beds, which bounds the column count.
-    The patient ids name the columns, so they are fetched to the driver, but never more than
-    the pivot column limit allows: a larger cohort is refused before it is fetched whole.
-    """
-    from vitalspark.plans.stays import search_stays
-
-    wh = open_warehouse(spark, data_dir)
-    cohort = search_stays(wh, clinical_unit=clinical_unit, dtbegin=begin, dtend=end)
-    cap = int(spark.conf.get("spark.sql.pivotMaxValues", "10000")) // max(len(sub_labels), 1)
-    fetched = cohort.select("patient_id").limit(cap + 1).collect()
-    if len(fetched) > cap:
-        raise ValueError(f"the cohort has more than {cap} stays; use the row-keyed layout instead")
-    patients = sorted(r.patient_id for r in fetched)
-    long = read_numerics_long(wh, begin, end, patients=patients or None, sublabels=list(sub_labels))
-    if not patients:
-        long = long.where(F.lit(False))
-    return cohort_columns(long, "sub_label", "value", patients, list(sub_labels))
+def numerics_cohort_columns(wh: Warehouse, patients: list[str], begin: Instant = DEFAULT_BEGIN,
+                            end: Instant = DEFAULT_END, sub_labels: tuple[str, ...] = ("HR", "SpO2")) -> DataFrame:
+    """The original multi-patient layout for patients that the caller names: one row per
+    instant, one column per patient and sub-label."""
+    long = read_numerics_long(wh, begin, end, patients=patients, sublabels=list(sub_labels))
+    return cohort_columns(long, "sub_label", "value", sorted(set(patients)), list(sub_labels))
 
 
 def duplicate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,20 +126,22 @@ def wave_channels_present(spark: SparkSession, data_dir: str, begin: Instant = D
 
 def wave_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily payload quality per patient and wave: missing, empty, odd-length and repeated
-    chunks, and the number of whole samples. Chunks without a definition are kept."""
+    chunks, and the number of whole samples. Chunks without a definition are kept. Payloads are
+    told apart by length and SHA-256, so they are hashed where they are read, not shuffled."""
     wh = open_warehouse(spark, data_dir)
     labelled = wave_definitions_asof(wh.wave_chunks, wh.wave_defs, keep_unmatched=True)
-    nbytes = F.octet_length("samples")
-    per_row = (labelled.withColumn("day", F.to_date("ts"))
-               .groupBy("patient_id", "wave_id", "day", "ts", "samples")
+    nbytes = F.col("nbytes")
+    per_row = (labelled.select("patient_id", "wave_id", "ts", "label", F.to_date("ts").alias("day"),
+                               F.octet_length("samples").alias("nbytes"), F.sha2("samples", 256).alias("payload"))
+               .groupBy("patient_id", "wave_id", "day", "ts", "nbytes", "payload")
                .agg(F.count(F.lit(1)).alias("_n"), F.max("label").alias("label")))
     return per_row.groupBy("patient_id", "wave_id", "day").agg(
         F.max("label").alias("label"),
         F.sum("_n").alias("chunks"),
-        F.sum(F.when(F.col("samples").isNull(), F.col("_n")).otherwise(0)).alias("null_payload"),
+        F.sum(F.when(nbytes.isNull(), F.col("_n")).otherwise(0)).alias("null_payload"),
         F.sum(F.when(nbytes == 0, F.col("_n")).otherwise(0)).alias("empty_payload"),
         F.sum(F.when(nbytes % 2 == 1, F.col("_n")).otherwise(0)).alias("odd_length"),
-        F.coalesce(F.sum(sample_count(F.col("samples")).cast("long") * F.col("_n")), F.lit(0)).alias("samples"),
+        F.coalesce(F.sum(F.floor(nbytes / 2) * F.col("_n")), F.lit(0)).alias("samples"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),
     )
 
@@ -174,10 +176,6 @@ def wave_gap_report(spark: SparkSession, data_dir: str, min_gap_s: float = 10.0)
     return interval_gaps(spans, ["patient_id", "label"], "ts", "stop", int(min_gap_s * 1e6))
 
 
-def _resolved_samples(wh: Warehouse, begin: Instant, end: Instant) -> DataFrame:
-    return resolve_overlaps(read_wave_samples(wh, begin, end))
-
-
 def wave_second_summary(spark: SparkSession, data_dir: str, begin: Instant = DEFAULT_BEGIN,
                         end: Instant = DEFAULT_END) -> DataFrame:
     """One summary row per patient, channel and second of resolved samples.
