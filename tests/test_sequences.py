@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from vitalspark.operators.sequences import interval_gaps, with_neighbors
+from vitalspark.operators.sequences import interval_gaps, nearest_event, with_neighbors
 
 T0 = dt.datetime(2031, 2, 3, 0, 0, 0)
 
@@ -72,3 +72,18 @@ def test_neighbours_follow_a_total_order_across_buckets(spark):
             expected[(k, at(s), v)] = (at(prev[1]) if prev else None, prev[2] if prev else None,
                                        at(nxt[1]) if nxt else None, nxt[2] if nxt else None)
     assert got == expected
+
+
+def test_nearest_event_matches_a_plain_search(spark):
+    asked = [("a", 0), ("a", 10), ("a", 3599), ("a", 3600), ("a", 50000), ("b", 5), (None, 7200), (None, 7200)]
+    events = [("a", 10, "x"), ("a", 10, "y"), ("a", 3600, "z"), ("a", 20000, "w"), (None, 90000, "n"), ("c", 1, "c")]
+    rows = spark.createDataFrame([(k, at(s)) for k, s in asked], "k string, begin timestamp")
+    given = spark.createDataFrame([(k, at(s), v) for k, s, v in events], "k string, ts timestamp, v string")
+    for following in (False, True):
+        got = nearest_event(rows, given, ["k"], "begin", "ts", following).select("k", "begin", "event.ts", "event.v")
+        expected = []
+        for k, s in asked:
+            near = [(t, v) for key, t, v in events if key == k and (t > s if following else t <= s)]
+            t, v = (min(near) if following else max(near)) if near else (None, None)
+            expected.append((k, at(s), None if t is None else at(t), v))
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))

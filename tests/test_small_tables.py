@@ -30,7 +30,7 @@ BEGIN, END = "2031-02-10", "2031-02-12"
 FINDS_ROWS = {"wave_chunks_read", "waves_wide", "waves_sliced", "wave_samples_long", "wave_samples_resolved",
               "wave_channels_present", "wave_second_summary", "wave_flatlines", "wave_quality_report", "stay_search",
               "stay_best_match", "stays_by_name", "stay_from_log_first", "bed_conflicts", "signal_correlation",
-              "measurement_gaps", "enumerations_long"}
+              "measurement_gaps", "enumerations_long", "alarm_wave_strips", "map_from_waveform"}
 
 
 def at(seconds: float) -> dt.datetime:

@@ -161,6 +161,15 @@ def wave_definitions_asof(chunks: DataFrame, defs: DataFrame, keep_unmatched: bo
         keep_unmatched=keep_unmatched)
 
 
+def wave_definitions_at_latest_stamp(chunks: DataFrame, defs: DataFrame) -> DataFrame:
+    """Wave chunks paired with every distinct definition of their wave at the latest stamp at or
+    before their start. A channel calibrated twice at one stamp gives two rows per chunk."""
+    columns = ["label", "period_ms", "abs_upper", "abs_lower", "scaled_upper", "scaled_lower"]
+    stamped = defs.groupBy("wave_id", "ts").agg(F.collect_set(F.struct(*columns)).alias("_stamped"))
+    matched = attach_definition_asof(chunks, stamped, "wave_id", ["_stamped"])
+    return matched.select(*chunks.columns, F.inline("_stamped"))
+
+
 def definition_validity(defs: DataFrame, id_col: str, label_cols: list[str]) -> DataFrame:
     """Validity of every distinct definition row, and whether its labels changed.
 

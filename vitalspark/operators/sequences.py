@@ -114,6 +114,39 @@ def number_runs(df: DataFrame, keys: list[str], order_col: str, starts: str,
     return out.withColumn(run_col, F.col("_offset") + F.col("_local")).drop("_offset", "_local")
 
 
+def nearest_event(rows: DataFrame, events: DataFrame, keys: list[str], at: str, event_ts: str,
+                  following: bool = False) -> DataFrame:
+    """Add to each row, as struct ``event``, the latest event of its key at or before ``at``, or
+    with ``following`` the earliest one after it, however far away; NULL if there is none.
+
+    ``events`` holds ``keys``, ``event_ts`` and any carried columns; of events at one instant
+    the greatest (earliest search: smallest) by those columns is taken. Rows and events
+    meet in their own hour; the nearest event of other hours comes from a table with one row
+    per (key, hour), so no key's whole history is in one task.
+    """
+    carried = [event_ts] + [c for c in events.columns if c not in keys and c != event_ts]
+    left = _grouped(rows, keys).select(
+        GROUP, F.unix_micros(at).alias("_t"), hour_bucket(at).alias(BUCKET), F.struct(*rows.columns).alias("_row"))
+    right = _grouped(events, keys).select(
+        GROUP, F.unix_micros(event_ts).alias("_t"), hour_bucket(event_ts).alias(BUCKET),
+        F.struct(*carried).alias("_event"))
+    both = left.unionByName(right, allowMissingColumns=True)
+    pick = F.min if following else F.max
+
+    def towards(column: str) -> Column:
+        return F.col(column).desc() if following else F.col(column).asc()
+
+    here = (Window.partitionBy(GROUP, BUCKET).orderBy(towards("_t"))
+            .rangeBetween(Window.unboundedPreceding, -1 if following else Window.currentRow))
+    beyond = (Window.partitionBy(GROUP).orderBy(towards(BUCKET))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    hours = both.groupBy(GROUP, BUCKET).agg(pick("_event").alias("_best"))
+    hours = hours.select(GROUP, BUCKET, pick("_best").over(beyond).alias("_beyond"))
+    found = (both.withColumn("_here", pick("_event").over(here)).where(F.col("_row").isNotNull())
+             .join(hours, [GROUP, BUCKET], "left"))
+    return found.select("_row.*", F.coalesce("_here", "_beyond").alias("event"))
+
+
 def trailing_window(df: DataFrame, keys: list[str], order_col: str, value_col: str,
                     span_micros: int, bucket_micros: int = MICROS_PER_HOUR,
                     greatest_per_instant: bool = False) -> DataFrame:

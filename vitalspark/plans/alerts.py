@@ -166,7 +166,7 @@ def merge_episode_batch(batch_rows: DataFrame, target: str) -> DataFrame:
 
 # -- reference SQL (DuckDB), used by the tests ---------------------------------------------
 
-_EPISODES_ALL = """
+EPISODES_CTE = """
 WITH e AS (
   SELECT alert_id, max(patient_id) AS patient_id, min(ts) AS "begin", max(ts) AS "end",
          max(label) AS alert_label, max(source) AS source, max(code) AS code
@@ -205,14 +205,14 @@ WHERE r.source IS NOT NULL AND r.code IS NOT NULL
 GROUP BY r.source, r.code
 """
 
-ALERT_BURDEN_DAILY_SQL = _EPISODES_ALL + """
+ALERT_BURDEN_DAILY_SQL = EPISODES_CTE + """
 SELECT patient_id, CAST("begin" AS DATE) AS day, coalesce(severity, 'unknown') AS severity,
        count(*) AS episodes, sum((epoch_us("end") - epoch_us("begin")) / 1e6) AS alarm_seconds,
        count(*) FILTER (WHERE alert_kind = 'technical') AS technical
 FROM ee GROUP BY patient_id, CAST("begin" AS DATE), coalesce(severity, 'unknown')
 """
 
-ALERT_DURATION_STATS_SQL = _EPISODES_ALL + """
+ALERT_DURATION_STATS_SQL = EPISODES_CTE + """
 SELECT source_label, alert_kind, severity, count(*) AS episodes,
        sum((epoch_us("end") - epoch_us("begin")) / 1e6) AS total_s,
        median((epoch_us("end") - epoch_us("begin")) / 1e6) AS median_s,

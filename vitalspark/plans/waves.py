@@ -225,7 +225,7 @@ WITH pairs AS (
 
 # Decoding: sample i is the little-endian 16-bit word at byte 2i; value = m * raw + b unless
 # a bound is NULL or NaN or the raw range is empty.
-_SAMPLES = _PAIRS + """,
+DECODED_CTES = """,
 idx AS (
   SELECT p.*, hex(samples) AS h, unnest(range(0, octet_length(samples) // 2)) AS i FROM pairs p
 ),
@@ -240,7 +240,9 @@ samples AS (
          abs_upper, abs_lower, scaled_upper, scaled_lower FROM dec
 )"""
 
-_VALUE = """CAST(CASE WHEN abs_upper IS NULL OR abs_lower IS NULL OR scaled_upper IS NULL OR scaled_lower IS NULL
+_SAMPLES = _PAIRS + DECODED_CTES
+
+SAMPLE_VALUE = """CAST(CASE WHEN abs_upper IS NULL OR abs_lower IS NULL OR scaled_upper IS NULL OR scaled_lower IS NULL
           OR isnan(abs_upper) OR isnan(abs_lower) OR scaled_upper = scaled_lower THEN raw
      ELSE (abs_upper - abs_lower) / (CAST(scaled_upper AS DOUBLE) - scaled_lower) * raw
           + (abs_upper - (abs_upper - abs_lower) / (CAST(scaled_upper AS DOUBLE) - scaled_lower) * scaled_upper)
@@ -251,18 +253,18 @@ SELECT ts, patient_id, label, samples, period_ms, abs_upper, abs_lower, scaled_u
 """
 
 WAVE_SAMPLES_LONG_SQL = _SAMPLES + f"""
-SELECT ts, patient_id, label, raw, {_VALUE} AS value FROM samples
+SELECT ts, patient_id, label, raw, {SAMPLE_VALUE} AS value FROM samples
 """
 
 WAVE_SAMPLES_RESOLVED_SQL = _SAMPLES + f"""
-SELECT patient_id, label, ts, max({_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts
+SELECT patient_id, label, ts, max({SAMPLE_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts
 """
 
 WAVES_WIDE_SQL = _SAMPLES + f"""
 SELECT ts, patient_id,
-       max({_VALUE}) FILTER (WHERE label = 'ABP') AS "ABP",
-       max({_VALUE}) FILTER (WHERE label = 'II') AS "II",
-       max({_VALUE}) FILTER (WHERE label = 'Pleth') AS "Pleth"
+       max({SAMPLE_VALUE}) FILTER (WHERE label = 'ABP') AS "ABP",
+       max({SAMPLE_VALUE}) FILTER (WHERE label = 'II') AS "II",
+       max({SAMPLE_VALUE}) FILTER (WHERE label = 'Pleth') AS "Pleth"
 FROM samples WHERE label IN ('II', 'ABP', 'Pleth') GROUP BY ts, patient_id
 """
 
@@ -271,7 +273,7 @@ SELECT DISTINCT label FROM pairs
 """
 
 WAVE_SECOND_SUMMARY_SQL = _SAMPLES + f""",
-resolved AS (SELECT patient_id, label, ts, max({_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts)
+resolved AS (SELECT patient_id, label, ts, max({SAMPLE_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts)
 SELECT patient_id, label, date_trunc('second', ts) AS second, count(*) AS n, min(value) AS min_value,
        max(value) AS max_value, avg(CAST(value AS DOUBLE)) AS mean_value
 FROM resolved GROUP BY patient_id, label, date_trunc('second', ts)
@@ -297,8 +299,8 @@ dec AS (
 ),
 samples AS (SELECT ts, patient_id, label, CASE WHEN u >= 32768 THEN u - 65536 ELSE u END AS raw,
                    abs_upper, abs_lower, scaled_upper, scaled_lower FROM dec)
-SELECT ts, patient_id, max(""" + _VALUE + """) FILTER (WHERE label = 'II') AS "II",
-       max(""" + _VALUE + """) FILTER (WHERE label = 'Pleth') AS "Pleth"
+SELECT ts, patient_id, max(""" + SAMPLE_VALUE + """) FILTER (WHERE label = 'II') AS "II",
+       max(""" + SAMPLE_VALUE + """) FILTER (WHERE label = 'Pleth') AS "Pleth"
 FROM samples GROUP BY ts, patient_id
 """
 
@@ -340,7 +342,7 @@ GROUP BY iv.patient_id, iv.label
 """
 
 WAVE_FLATLINES_SQL = _SAMPLES + f""",
-r AS (SELECT patient_id, label, ts, max({_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts),
+r AS (SELECT patient_id, label, ts, max({SAMPLE_VALUE}) AS value FROM samples GROUP BY patient_id, label, ts),
 o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR lag(value) OVER w <> value
                        OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 100000 THEN 1 ELSE 0 END AS start
       FROM r WINDOW w AS (PARTITION BY patient_id, label ORDER BY ts)),
