@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.time import MICROS_PER_DAY, Instant, in_window, slice_bounds, slice_index
-from vitalspark.operators.joins import broadcast_limit, join_small
+from vitalspark.operators.joins import broadcast_limit, join_small, row_bytes
 
 
 def stamped_in(defs: DataFrame, begin: Instant | None, end: Instant | None) -> DataFrame:
@@ -78,18 +78,20 @@ def definitions_in_force(defs: DataFrame, id_col: str, tie_cols: list[str],
     )
 
 
-def range_rows_bound(defs: DataFrame, id_col: str) -> int:
-    """Upper bound on the day-cut validity ranges of ``defs``, from one aggregate.
+def range_bytes_bound(defs: DataFrame, id_col: str) -> int:
+    """Upper bound on the size of the day-cut validity ranges of ``defs``, from one aggregate.
 
     Each id contributes at most (days between the first and last stamp of the table) plus
-    (its number of stamps) day rows, so ids x span + rows bounds the whole cut table.
+    (its number of stamps) day rows, so ids x span + rows bounds the rows of the cut table,
+    and none is wider than the widest definition.
     """
     row = defs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(id_col).alias("ids"),
-                   F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+                   F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"),
+                   F.max(row_bytes(defs)).alias("width")).first()
     if not row["n"]:
         return 0
     span_days = (row["hi"] - row["lo"]) // MICROS_PER_DAY + 1
-    return int(row["ids"] * span_days + row["n"])
+    return int(row["ids"] * span_days + row["n"]) * row["width"]
 
 
 def attach_definition_asof(values: DataFrame, defs: DataFrame, id_col: str,
@@ -124,7 +126,7 @@ def attach_definition_asof(values: DataFrame, defs: DataFrame, id_col: str,
         F.col(id_col).alias("_lid"), F.col("valid_from").alias("_lfrom"),
         F.struct(*def_cols).alias("_ld"))
 
-    if range_rows_bound(defs, id_col) <= broadcast_limit(defs):
+    if range_bytes_bound(defs, id_col) <= broadcast_limit(defs):
         bounded, latest = F.broadcast(bounded), F.broadcast(latest)
     keyed = values.withColumn("_vday", F.to_date("ts"))
     cond: Column = ((keyed[id_col] == bounded["_id"]) & (keyed["_vday"] == bounded["_day"])

@@ -5,30 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Session setting that bounds the number of rows a job may broadcast.
-BROADCAST_ROWS_SETTING = "vitalspark.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Session setting that bounds the bytes a job may broadcast.
+BROADCAST_BYTES_SETTING = "vitalspark.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Count the small side (a cheap job over a small table) and compare with the limit."""
-    limit = broadcast_limit(small) if max_rows is None else max_rows
-    return small.limit(limit + 1).count() <= limit
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate size of a row in memory: texts and payloads by length, 16 bytes a column."""
+    size = F.lit(16 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        kind, column = field.dataType.typeName(), F.col(f"`{field.name}`")
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(column), F.lit(0))
+        elif kind in ("array", "map", "struct"):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return size
+
+
+def fits_broadcast(small: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure the small side (a cheap job over a small table) and compare with the limit."""
+    limit = broadcast_limit(small) if max_bytes is None else max_bytes
+    return (small.agg(F.sum(row_bytes(small))).first()[0] or 0) <= limit
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
-               how: str = "inner", max_rows: int | None = None) -> DataFrame:
+               how: str = "inner", max_bytes: int | None = None) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is broadcast only after its row count is checked against the limit, so
+    The small side is broadcast only after its size is checked against the limit, so
     the big side is joined in place without a shuffle. Beyond the limit the join falls back
     to a shuffled join, where adaptive execution splits skewed keys.
     """
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small, max_bytes):
         small = F.broadcast(small)
     return big.join(small, on, how)
 

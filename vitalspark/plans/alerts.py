@@ -117,22 +117,20 @@ def top_alert_labels(spark: SparkSession, data_dir: str, top: int = 10) -> DataF
 def vitals_before_alert(spark: SparkSession, data_dir: str, lookback_s: int = 600) -> DataFrame:
     """Heart rate and saturation last measured in the ``lookback_s`` seconds up to each
     episode's onset (greatest value on a tie of instants)."""
-    from vitalspark.plans.vitals import instant_readings, labelled_numerics
+    from vitalspark.plans.vitals import labelled_numerics
 
     wh = open_warehouse(spark, data_dir)
     episodes = all_episodes(wh).select("alert_id", "patient_id", "begin", "severity")
-    labelled = labelled_numerics(wh, sub_labels=["HR", "SpO2"])
+    readings = labelled_numerics(wh, sub_labels=["HR", "SpO2"]).select("patient_id", "sub_label", "ts", "value")
     span = lookback_s * MICROS_PER_SECOND
-    out = episodes
-    for sub, name in (("HR", "hr"), ("SpO2", "spo2")):
-        readings = instant_readings(labelled, sub).select(
-            F.col("patient_id"), F.col("ts").alias("_rts"), F.col("value").alias("_rv"))
-        near = bucketed_range_join(
-            episodes.select("alert_id", "patient_id", "begin"), readings, ["patient_id"],
-            F.timestamp_micros(F.unix_micros("begin") - span), F.col("begin"), "_rts", span)
-        last = near.groupBy("alert_id").agg(F.max(F.struct("_rts", "_rv")).alias("_l")).select(
-            F.col("alert_id").alias("_aid"), F.col("_l._rv").alias(name), F.col("_l._rts").alias(f"{name}_ts"))
-        out = out.join(last, F.col("alert_id").eqNullSafe(F.col("_aid")), "left").drop("_aid")
+    near = bucketed_range_join(episodes.select("alert_id", "patient_id", "begin"), readings, ["patient_id"],
+                               F.timestamp_micros(F.unix_micros("begin") - span), F.col("begin"), "ts", span)
+    last = near.groupBy("alert_id").agg(*[
+        F.max(F.when(F.col("sub_label") == sub, F.struct("ts", "value"))).alias(name)
+        for sub, name in (("HR", "_hr"), ("SpO2", "_spo2"))])
+    out = episodes.join(last, "alert_id", "left").select(
+        "*", F.col("_hr.value").alias("hr"), F.col("_hr.ts").alias("hr_ts"),
+        F.col("_spo2.value").alias("spo2"), F.col("_spo2.ts").alias("spo2_ts"))
     return out.select("alert_id", "patient_id", "begin", "severity", "hr", "hr_ts", "spo2", "spo2_ts")
 
 

@@ -95,13 +95,17 @@ def daily_signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_gaps(spark: SparkSession, data_dir: str, min_gap_s: float = 300.0) -> DataFrame:
     """Interruptions longer than ``min_gap_s`` between consecutive distinct instants of each
     patient's recording of each sub-label. Rows sharing an instant sit next to each other in
-    the ordering, so each gap is found once without de-duplicating first."""
+    the ordering, so each gap is found once without de-duplicating first.
+
+    The key travels in the group column alone: the windows and the table of hour edges then need
+    the same columns, so they share one scan and one shuffle."""
     wh = open_warehouse(spark, data_dir)
-    instants = labelled_numerics(wh).select("patient_id", "sub_label", "ts")
-    seq = with_neighbors(instants, ["patient_id", "sub_label"], "ts", [])
+    keys = ["patient_id", "sub_label"]
+    instants = partition_for_sequences(labelled_numerics(wh), keys, "ts").select(GROUP, BUCKET, "ts")
+    seq = with_neighbors(instants, keys, "ts", [])
     gap = seconds_between(F.col("ts"), F.col("prev_ts"))
     return (seq.where(F.col("prev_ts").isNotNull() & (gap > min_gap_s))
-            .select("patient_id", "sub_label", F.col("prev_ts").alias("gap_begin"),
+            .select(f"{GROUP}.*", F.col("prev_ts").alias("gap_begin"),
                     F.col("ts").alias("gap_end"), gap.alias("gap_seconds")))
 
 
