@@ -237,6 +237,38 @@ def test_repeated_passages_are_found_whole(spark):
     assert all(len(after[i].split()) <= len(texts[i].split()) - 70 for i in range(1, 30))
 
 
+def repeated_words(texts, words=50):
+    """Words within a window of ``words`` words that an earlier text has, by comparing all windows."""
+    seen, out = {}, {}
+    for i, text in enumerate(texts):
+        parts = text.split()
+        for at in range(len(parts) - words + 1):
+            if seen.setdefault(tuple(parts[at:at + words]), i) < i:
+                out.setdefault(i, set()).update(range(at, at + words))
+    return out
+
+
+def found_words(spark, texts):
+    out = {}
+    for r in suffix_dedup.repeated_passages(table(spark, texts).repartition(4)).collect():
+        assert r.other_ids and all(j < r.doc_id for j in r.other_ids)
+        out.setdefault(r.doc_id, set()).update(range(r.first_word, r.end_word))
+    return out
+
+
+def test_passages_with_a_frequent_line_are_found(spark):
+    line, texts = prose(1, 40), []
+    for i in range(20):
+        begin, end = prose(100 + i, 20), prose(200 + i, 20)
+        texts += [prose(300 + 2 * i + k, 30) + begin + line + prose(400 + 2 * i + k, 30) for k in range(2)]
+        texts += [prose(500 + 2 * i + k, 30) + begin + line + end + prose(600 + 2 * i + k, 30) for k in range(2)]
+        texts += [prose(700 + i, 30) + line + end + prose(800 + i, 30)]
+    texts += [prose(1000 + i, 30) + line + prose(2000 + i, 30) for i in range(300)]
+    texts = [" ".join(texts[i]) for i in np.random.default_rng(4).permutation(len(texts))]
+    wanted = repeated_words(texts)
+    assert len(wanted) >= 60 and found_words(spark, texts) == wanted
+
+
 def test_repeated_documents_and_rows(spark):
     text = "\n".join(" ".join(prose(i, 40)) for i in range(5))
     docs = table(spark, [text, text.upper(), text + " end"])

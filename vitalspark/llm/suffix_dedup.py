@@ -1,16 +1,18 @@
 """Repeated passages, found with a sparse suffix array.
 
 A suffix array of every word would be as large as the corpus several times over. Only the
-suffixes at minimisers are kept: in every window of word grams the one with the smallest hash.
-Two equal passages of ``words`` words have a window in common and so keep the same suffix, and
-its place is chosen by the content alone.
+suffixes at minimisers are kept: in every window of ``words`` words the word gram with the
+smallest hash. Two equal windows keep the same suffix, as its place is chosen by the content alone.
 
 The kept suffixes are sorted over the cluster by the words that follow them. Neighbours in that
-order share the longest passages; each suffix is compared with the one before it and with the
-earliest document of its run, and a match is extended to the right and, over the words before
-the suffix, to the left. Suffixes are dealt out by ranges of their content and position, so a
-passage in a third of all documents is spread over many tasks; where a run may go on in the
-next task, its earliest member is compared once more in a small second step.
+order share the longest beginnings, so they tell how far any other text can agree with a suffix.
+Only the windows around it that lie within this reach can occur twice, and only these are
+written out and sorted by their content: all equal windows then stand together, the earliest
+document first, whatever other texts have in common with parts of them.
+
+Suffixes and windows are dealt out by ranges of their content and position, so a passage in a
+third of all documents is spread over many tasks; where equal windows may go on in the next
+task, the first ones of each task are compared once more in a small second step.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalspark.llm import text as tx
-from vitalspark.sources.tables import stage
+from vitalspark.sources.tables import stage, unstage
 
 #: A passage must have this many words to count as repeated.
 WORDS = 50
@@ -34,48 +36,51 @@ GRAM = 10
 #: No document has this id: it stands for NULL, which comes last.
 _LAST = np.iinfo(np.int64).max
 
-_SUFFIX = "follows binary, doc_id long, text_hash long, word long, right int, left int, before binary"
-_SPAN = "doc_id long, text_hash long, first_word long, end_word long, other_id long, other_word long"
+_SUFFIX = "follows binary, before binary, doc_id long, text_hash long, word long, nearest int, farthest int"
+_WINDOW = "window long, doc_id long, text_hash long, first_word long"
+_SPAN = "doc_id long, text_hash long, first_word long, other_id long, window long"
+_BASE = np.uint64(0x100000001B3)
 
 
-def kept_suffixes(hashes: np.ndarray, firsts: np.ndarray, words: int, gram: int) -> np.ndarray:
-    """Positions of the minimisers among all words (``firsts`` has the first word of each text)."""
+def kept_suffixes(hashes: np.ndarray, firsts: np.ndarray, words: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the minimisers among all words (``firsts`` has the first word of each text),
+    and where the first and the last window begin that each of them is the minimiser of."""
     n = len(hashes) - gram + 1
     window = words - gram + 1
     if n < window:
-        return np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     grams = np.zeros(n, np.uint64)
     for i in range(gram):
-        grams = grams * np.uint64(0x100000001B3) + hashes[i:i + n]
+        grams = grams * _BASE + hashes[i:i + n]
     grams = tx.mix(grams)
     least = np.lib.stride_tricks.sliding_window_view(grams, window).argmin(axis=1)
     start = np.arange(len(least))
     text = np.searchsorted(firsts, start, "right") - 1
-    whole = start + words <= firsts[text + 1]
-    return np.unique((start + least)[whole])
+    start = start[start + words <= firsts[text + 1]]
+    at, first = np.unique(start + least[start], return_index=True)
+    return at, start[first], start[np.append(first[1:], len(start)) - 1] if len(at) else at
 
 
 def _suffixes(words: int, gram: int):
-    """Arrow batches of ``doc_id``, ``text_hash``, ``text`` to rows of kept suffixes: 16-bit
-    hashes of the words that follow and, nearest first, of those before."""
+    """Arrow batches of ``doc_id``, ``text_hash``, ``text`` to rows of kept suffixes: 16-bit hashes
+    of the words that follow and of those before, and how far before it its windows begin."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in tx.slices(batch):
                 data, offsets = tx.buffers(rows["text"])
                 begins, ends, firsts = tx.words(data, offsets)
                 hashes = tx.word_hashes(data, begins, ends)
-                at = kept_suffixes(hashes, firsts, words, gram)
+                at, first, last = kept_suffixes(hashes, firsts, words, gram)
                 text = np.searchsorted(firsts, at, "right") - 1
-                short = np.concatenate([(hashes >> np.uint64(48)).astype(">u2"), np.zeros(words, ">u2")])
-                follows = short[at[:, None] + np.arange(words)]
-                before = short[np.maximum(at[:, None] - 1 - np.arange(words), -1)]
+                none = np.zeros(words, ">u2")
+                short = np.concatenate([none, (hashes >> np.uint64(48)).astype(">u2"), none])
+                follows = short[words + at[:, None] + np.arange(words)]
+                before = short[words + at[:, None] + np.arange(gram - words, 0)]
                 ids = pc.fill_null(rows["doc_id"].cast(pa.int64()), int(_LAST)).to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [_binary(follows), pa.array(ids[text]), pc.take(rows["text_hash"], pa.array(text)),
-                     pa.array(at - firsts[text]),
-                     pa.array(np.minimum(words, firsts[text + 1] - at).astype(np.int32)),
-                     pa.array(np.minimum(words, at - firsts[text]).astype(np.int32)), _binary(before)],
-                    ["follows", "doc_id", "text_hash", "word", "right", "left", "before"])
+                    [_binary(follows), _binary(before), pa.array(ids[text]), pc.take(rows["text_hash"], pa.array(text)),
+                     pa.array(at - firsts[text]), pa.array((at - last).astype(np.int32)),
+                     pa.array((at - first).astype(np.int32))], _names(_SUFFIX))
 
     return run
 
@@ -85,100 +90,91 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets.buffers()[1], pa.py_buffer(rows.tobytes())])
 
 
-def _equal(a: np.ndarray, b: np.ndarray, longest: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each pair of rows, at most ``longest``."""
-    differs = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
-    return np.minimum(differs.argmax(axis=1), longest)
+def _matrix(column: pa.Array, words: int) -> np.ndarray:
+    _, _, data = column.buffers()
+    flat = np.frombuffer(data, ">u2") if data is not None else np.zeros(0, ">u2")
+    return flat[column.offset * words:(column.offset + len(column)) * words].reshape(-1, words)
 
 
-def _compare(words: int, with_ends: bool):
-    """Sorted suffixes to spans (``_SPAN``) of words that an earlier document has as well. With
-    ``with_ends`` also the earliest suffix of the first and of the last run, as suffix rows."""
+def _names(schema: str) -> list[str]:
+    return [part.split()[0] for part in schema.split(", ")]
+
+
+def _shared_windows(words: int, gram: int):
+    """Sorted suffixes to those of their windows that another text may have as well."""
+    def windows(rows: list[np.ndarray], reach: np.ndarray) -> pa.RecordBatch:
+        within = rows[-1] >= words - reach
+        follows, before, doc, text, word, nearest, farthest = (x[within] for x in rows)
+        around = np.concatenate([before, follows], axis=1).T.astype(np.uint64)
+        sums = np.zeros((len(around) + 1, len(doc)), np.uint64)
+        for i, symbols in enumerate(around):
+            sums[i + 1] = sums[i] * _BASE + tx.mix(symbols + np.uint64(1))
+        back = np.arange(words - gram, -1, -1)[:, None]
+        chosen = (back >= np.maximum(nearest, words - reach[within])) & (back <= farthest)
+        begin, row = np.nonzero(chosen)
+        content = sums[begin + words, row] - sums[begin, row] * tx.powers(int(_BASE), words + 1)[words]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(tx.mix(content).view(np.int64)), pa.array(doc[row]), pa.array(text[row]),
+             pa.array(word[row] - back[begin, 0])], _names(_WINDOW))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["follows", "doc_id", "text_hash", "word", "right", "left", "before"]
-        carried: list[np.ndarray] | None = None  # the earliest of the current run, and the last row
-        first_run = True
+        last: list[np.ndarray] | None = None
+        reached = words  # at either end of a task the neighbour is unknown and may agree in full
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = [_matrix(batch[n], words) if n in ("follows", "before") else batch[n].to_numpy() for n in names]
-            if carried is not None:
-                now = [np.concatenate(x) for x in zip(carried, now)]
-            follows, doc, text, word, right, left, before = now
-            n = len(doc)
-
-            def match(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                return (_equal(follows[a], follows[b], np.minimum(right[a], right[b])),
-                        _equal(before[a], before[b], np.minimum(left[a], left[b])))
-
-            each = np.arange(1, n)
-            ahead, back = match(each, each - 1)
-            joined = ahead + back >= words
-            if carried is not None:
-                joined[0] = True
-            group = np.concatenate([[0], np.cumsum(~joined)])
-            order = np.lexsort((word, text, doc, group))
-            earliest = order[np.flatnonzero(np.diff(group[order], prepend=-1))]
-            head = earliest[group]
-            rows = np.arange(n)
-            ahead_h, back_h = match(rows, head)
-            linked = ahead_h + back_h >= words
-            spans = [(rows, head, ahead_h, back_h, linked)]
-            later = _after(doc, text, word, each, each - 1)
-            apart = joined & ~(linked[1:] & linked[:-1])
-            spans += [(np.where(later, each, each - 1), np.where(later, each - 1, each), ahead, back,
-                       apart & (ahead + back >= words))]
-            out = [np.concatenate(x) for x in zip(*[[a[ok], b[ok], f[ok], k[ok]] for a, b, f, k, ok in spans])]
-            a, b, f, k = out
-            other = (doc[a] != doc[b]) | (text[a] != text[b])
-            a, b, f, k = a[other], b[other], f[other], k[other]
-            yield _spans(doc[a], text[a], word[a] - k, word[a] + f, doc[b], word[b] - k)
-            if with_ends and first_run:
-                yield _end(now, earliest[:1])
-                first_run = len(earliest) == 1
-            carried = [x[[earliest[-1], n - 1]] for x in now]
-        if with_ends and carried is not None:
-            yield _end(carried, np.array([0]))
-
-    empty = pa.schema([("follows", pa.binary()), ("right", pa.int32()), ("left", pa.int32()), ("before", pa.binary())])
-
-    def _spans(doc, text, first, end, other, other_word) -> pa.RecordBatch:
-        nulls = [pa.nulls(len(doc), field.type) for field in empty]
-        return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text, first, end, other, other_word)), *nulls],
-                                          [*_names(_SPAN), *empty.names])
-
-    def _end(rows: list[np.ndarray], at: np.ndarray) -> pa.RecordBatch:
-        follows, doc, text, word, right, left, before = (x[at] for x in rows)
-        none = pa.nulls(len(at), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(text), pa.array(word), none, none, none, _binary(follows),
-             pa.array(right.astype(np.int32)), pa.array(left.astype(np.int32)), _binary(before)],
-            [*_names(_SPAN), *empty.names])
+            now = [_matrix(batch["follows"], words), _matrix(batch["before"], words - gram),
+                   *(batch[n].to_numpy() for n in _names(_SUFFIX)[2:])]
+            if last is not None:
+                now = [np.concatenate(x) for x in zip(last, now)]
+            differs = np.concatenate([now[0][1:] != now[0][:-1], np.ones((len(now[0]) - 1, 1), bool)], axis=1)
+            agree = np.concatenate([[reached], differs.argmax(axis=1)])
+            yield windows([x[:-1] for x in now], np.maximum(agree[:-1], agree[1:]))
+            last, reached = [x[-1:] for x in now], agree[-1]
+        if last is not None:
+            yield windows(last, np.array([words]))
 
     return run
 
 
-def _names(schema: str) -> list[str]:
-    return [part.split()[0] for part in schema.split(", ")]
-
-
-def _matrix(column: pa.Array, words: int) -> np.ndarray:
-    _, _, data = column.buffers()
-    flat = np.frombuffer(data, ">u2") if data is not None else np.zeros(0, ">u2")
-    return flat[column.offset * words:(column.offset + len(column)) * words].reshape(-1, words)
-
-
-def _after(doc: np.ndarray, text: np.ndarray, word: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether suffix ``a`` comes after ``b`` by document, then text, then position."""
-    same_doc, same_text = doc[a] == doc[b], text[a] == text[b]
-    return (doc[a] > doc[b]) | same_doc & ((text[a] > text[b]) | same_text & (word[a] > word[b]))
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted windows to those that an earlier document has as well, with its id. Rows with a
+    ``window`` are no repeats but the first of their content in this task, where an earlier task
+    may have more of it, or a later one."""
+    head: list[np.ndarray] | None = None
+    leading = True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        now = [batch[n].to_numpy() for n in _names(_WINDOW)]
+        if head is not None:
+            now = [np.concatenate(x) for x in zip(head, now)]
+        window, doc, text, word = now
+        begins = np.concatenate([[True], window[1:] != window[:-1]])
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))
+        repeated = (doc != doc[first]) | (text != text[first])
+        yield _spans(doc[repeated], text[repeated], word[repeated], doc[first[repeated]])
+        if leading:
+            edge = (first == 0) & ~repeated
+            yield _spans(doc[edge], text[edge], word[edge], None, window[edge])
+            leading = first[-1] == 0
+        head = [x[first[-1]:first[-1] + 1] for x in now]
+    if head is not None:
+        yield _spans(*head[1:], None, head[0])
+
+
+def _spans(doc: np.ndarray, text: np.ndarray, word: np.ndarray, other: np.ndarray | None,
+           window: np.ndarray | None = None) -> pa.RecordBatch:
+    none = pa.nulls(len(doc), pa.int64())
+    return pa.RecordBatch.from_arrays([*map(pa.array, (doc, text, word)), none if other is None else pa.array(other),
+                                       none if window is None else pa.array(window)], _names(_SPAN))
 
 
 def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` with at least ``words`` words that another document,
     earlier by id and then by text, has as well: ``doc_id``, ``text_hash``, ``first_word`` and
     ``end_word`` (words from 0, between blanks, tabs and line ends, A-Z taken as a-z), and
-    ``other_ids``, the earlier documents it was found in.
+    ``other_ids``, earlier documents that it or parts of it were found in.
 
     Overlapping passages are one. Of each passage the earliest copy is in no row, so cutting
     all rows out of the texts keeps one copy. ``doc_id`` must be an integer; NULL ids come last.
@@ -188,14 +184,15 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM) ->
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     order = ["follows", "doc_id", "text_hash", "word"]
     suffixes = keyed.mapInArrow(_suffixes(words, gram), _SUFFIX)
-    schema = f"{_SPAN}, follows binary, right int, left int, before binary"
-    found = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(_compare(words, True), schema), "passages")
-    ends = (found.where(F.col("follows").isNotNull())
-            .select("follows", "doc_id", "text_hash", F.col("first_word").alias("word"), "right", "left", "before")
-            .distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare(words, False), schema))
-    columns = _names(_SPAN)
-    spans = found.where(F.col("follows").isNull()).select(*columns).union(ends.select(*columns)).distinct()
+    windows = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .mapInArrow(_shared_windows(words, gram), _WINDOW), "windows")
+    order = _names(_WINDOW)
+    found = stage(windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats, _SPAN), "passages")
+    unstage(windows)
+    edges = (found.where(F.col("window").isNotNull()).select(*order).distinct()
+             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_repeats, _SPAN))
+    spans = (found.where(F.col("window").isNull()).union(edges.where(F.col("window").isNull()))
+             .select("doc_id", "text_hash", "first_word", (F.col("first_word") + words).alias("end_word"), "other_id"))
 
     along = Window.partitionBy("doc_id", "text_hash").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
