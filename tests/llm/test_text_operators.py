@@ -269,6 +269,17 @@ def test_passages_with_a_frequent_line_are_found(spark):
     assert len(wanted) >= 60 and found_words(spark, texts) == wanted
 
 
+def test_ends_that_only_later_documents_share_are_found(spark):
+    texts = []
+    for i in range(20):
+        begin, shared, end = prose(100 + i, 10), prose(200 + i, 60), prose(300 + i, 10)
+        texts += [shared, *(prose(1000 + 9 * i + k, 20) + begin + shared + end + prose(2000 + 9 * i + k, 20) for k in range(4))]
+    texts = [" ".join(t) for t in texts]
+    wanted = repeated_words(texts)
+    assert sorted(map(len, wanted.values())) == [60] * 20 + [80] * 60
+    assert found_words(spark, texts) == wanted
+
+
 def test_repeated_documents_and_rows(spark):
     text = "\n".join(" ".join(prose(i, 40)) for i in range(5))
     docs = table(spark, [text, text.upper(), text + " end"])
