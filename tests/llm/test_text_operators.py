@@ -321,6 +321,16 @@ def test_language_model_beats_subword_counts_on_held_out_texts():
     assert got.sum() > 0.93 * sum(plain)
 
 
+def test_every_position_sees_at_least_17_subwords():
+    from vitalspark.llm import attention
+
+    text = np.arange(200) % 50
+    seen, following, _ = attention.windows([text], 63)
+    whole = seen[4:-1]
+    fresh = following.shape[1]
+    assert seen.shape[1] - fresh + 1 >= 17 and (whole < 50).all()
+
+
 def test_attention_gradient():
     from vitalspark.llm import attention
 
