@@ -331,6 +331,21 @@ def test_every_position_sees_at_least_17_subwords():
     assert seen.shape[1] - fresh + 1 >= 17 and (whole < 50).all()
 
 
+def test_language_model_learns_from_all_parts_of_all_texts(spark):
+    from vitalspark.llm import attention
+
+    n = 300
+    draw = np.random.default_rng(8)
+    texts = [np.append(np.concatenate([draw.integers(0, 100, 600), 100 + (np.arange(200) + i) % 150]), n - 1) for i in range(40)]
+    rows = spark.createDataFrame([(t.astype("<u4").tobytes(),) for t in texts], "ids binary").repartition(3)
+    model, classes = lm_score.learn(rows, np.bincount(np.concatenate(texts), minlength=n))
+    assert (classes == attention.assign_classes(texts, n)).all()
+    assert len(set(classes[100:250])) > 10
+    late = [t[600:800] for t in texts[:5]]
+    chances = lm_score.log10_chances(late, model, classes, np.zeros(n))
+    assert chances.sum() > -0.5 * sum(map(len, late))
+
+
 def test_attention_gradient():
     from vitalspark.llm import attention
 
