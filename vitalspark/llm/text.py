@@ -21,6 +21,8 @@ _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 #: Bytes of words that are separated by blanks, tabs and line ends.
 WORD = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
+#: Bytes of terms: ASCII letters and digits and all characters beyond ASCII.
+TERM = (_BYTES >= 128) | np.isin(_BYTES, np.frombuffer(b"0123456789", np.uint8)) | ((LOWER >= 97) & (LOWER <= 122))
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -75,10 +77,10 @@ def replaced(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(batch[n] for n in kept), *columns.values()], [*kept, *columns])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and for each text the index of its first word
-    (with the number of words at the end)."""
-    inside = WORD[data]
+def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word (a stretch of bytes of one ``kind``), and for each text
+    the index of its first word (with the number of words at the end)."""
+    inside = kind[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins = inside.copy()
@@ -89,8 +91,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins, np.flatnonzero(ends) + 1, np.searchsorted(begins, offsets)
 
 
-def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word, A-Z taken as a-z; equal in every process."""
+def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, fold: np.ndarray = LOWER) -> np.ndarray:
+    """A 64-bit hash of every word, A-Z taken as a-z (or bytes as ``fold`` has them); equal in
+    every process."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[LOWER[data]] * powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(_CODES[fold[data]] * powers(_BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[begins]) * powers(_INVERSE, len(data) + 1)[begins])
