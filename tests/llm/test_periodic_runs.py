@@ -68,5 +68,13 @@ def test_a_long_text_of_equal_words():
     assert list(zip(text, start, length, period)) == [(0, 0, 300_000, 1), (1, 300_000, 100_000, 20_000)]
 
 
+def test_equal_texts_between_others():
+    """Repeats at the ends of texts whose neighbours have none."""
+    phrase, other = np.arange(40, dtype=np.uint64) * 8, np.arange(1000, 1100, dtype=np.uint64) * 8
+    hashes = np.concatenate([np.tile(phrase, 6), other, np.tile(phrase, 6), other])
+    text, start, length, period = periodic_runs.find_runs(hashes, np.array([0, 240, 340, 580, 680]))
+    assert list(zip(text, start, length, period)) == [(0, 0, 240, 40), (2, 340, 240, 40)]
+
+
 def test_no_documents(spark):
     assert periodic_runs.periodic_runs(table(spark, ["a"]).limit(0)).count() == 0

@@ -71,8 +71,10 @@ class Agreement:
     def _sort(self) -> None:
         """Rank the covered suffixes of the texts that need it, by doubling the words compared."""
         inside = self.sorted[self.text]
+        coded = np.append(inside, np.zeros(len(self.words) - len(inside), bool))
+        coded[1:] |= coded[:-1]  # with the code that ends a text, so no two suffixes are equal
         code = np.zeros(len(self.words), np.uint32)
-        code[:len(inside)][inside] = np.unique(self.words[:len(inside)][inside], return_inverse=True)[1] + 1
+        code[coded] = np.unique(self.words[coded], return_inverse=True)[1] + 1
         at = np.flatnonzero(inside & _COVERED[np.arange(len(inside)) % SPAN])
         index = np.full(len(self.words), len(at), np.int32)
         index[at] = np.arange(len(at))
