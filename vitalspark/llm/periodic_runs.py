@@ -38,8 +38,8 @@ _MEET = np.array([next(c for c in COVER if (c + d) % SPAN in COVER) for d in ran
 
 
 class Agreement:
-    """How far the words from two places on agree. ``words`` are codes with a code of its own
-    after each text; ``text`` has the text of each place."""
+    """How far the words from two places on agree. ``words`` are codes; ``text`` has the text of each
+    place. A text ends with a code that stands nowhere else, so no two suffixes are equal."""
 
     def __init__(self, words: np.ndarray, text: np.ndarray) -> None:
         self.words, self.text = np.append(words, np.zeros(2 * SPAN, words.dtype)), text
@@ -71,10 +71,8 @@ class Agreement:
     def _sort(self) -> None:
         """Rank the covered suffixes of the texts that need it, by doubling the words compared."""
         inside = self.sorted[self.text]
-        coded = np.append(inside, np.zeros(len(self.words) - len(inside), bool))
-        coded[1:] |= coded[:-1]  # with the code that ends a text, so no two suffixes are equal
         code = np.zeros(len(self.words), np.uint32)
-        code[coded] = np.unique(self.words[coded], return_inverse=True)[1] + 1
+        code[:len(inside)][inside] = np.unique(self.words[:len(inside)][inside], return_inverse=True)[1] + 1
         at = np.flatnonzero(inside & _COVERED[np.arange(len(inside)) % SPAN])
         index = np.full(len(self.words), len(at), np.int32)
         index[at] = np.arange(len(at))
@@ -135,10 +133,10 @@ def find_runs(hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.nd
     """All runs in texts whose words have these ``hashes`` (``firsts``: the first word of each text):
     text, first word (of all words), length and smallest period, by text, start and period."""
     texts = np.arange(len(firsts))
-    words = np.insert(hashes | np.uint64(1), firsts, (2 * texts).astype(np.uint64))  # an even code before each text
-    text = np.repeat(texts, np.append(np.diff(firsts) + 1, 1))
+    words = np.insert(hashes | np.uint64(1), firsts, (2 * texts + 2).astype(np.uint64))  # even codes between texts
+    text = np.repeat(texts, np.append(np.diff(firsts) + 1, 1))  # with the code before it, as it ends there read backwards
     n = len(words)
-    ahead, back = Agreement(words, text), Agreement(words[::-1], text[::-1])
+    ahead, back = Agreement(words, np.append(texts[-1:], text[:-1])), Agreement(words[::-1], text[::-1])
     found = [np.zeros((3, 0), np.int64)]
     for place, period in _pairs(words, int(np.diff(firsts).max(initial=0))):
         end = place + period + ahead.lengths(place, place + period)
