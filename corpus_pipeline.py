@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm import language_id, mixing, packing, simhash_dedup, suffix_dedup
+from vitalspark.llm.columns import set_aside
 from vitalspark.sources.tables import stage
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` becomes the predicted one. Texts that are
-    NULL or have no letter go."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    NULL or have no letter go. If no document has a ``lang`` to learn from, it stays NULL."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows, own = set_aside(docs, "text", "lang")
+    found = language_id.identify(rows, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(*own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

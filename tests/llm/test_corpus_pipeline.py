@@ -1,6 +1,7 @@
 """The pipeline over a made-up table: each stage's decision shows in what the last one packs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_text_operators import prose
@@ -34,3 +35,19 @@ def test_stages_take_effect(spark, tmp_path, empty):
     assert ids["SimHash near-dedup"] == ids["suffix-array dedup"] == set(range(20)) - {3}
     after = {r.doc_id: len(r.text.split()) for r in seen["suffix-array dedup"]}
     assert after[5] == 140 and after[6] <= 62
+
+
+def test_own_columns_and_missing_languages(spark, tmp_path):
+    """A table whose columns have the names that the stages use, with and without languages."""
+    rows = [(i, " ".join(prose(i, 60)), "en" if i else None, "s", i / 2, "mine", i, "x") for i in range(12)]
+    rows.append((12, "12 !", None, "s", 1.0, "mine", 7, "x"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, Score double, lang_pred string, "
+                                       "row_hash long, _times string")
+    for table, lang in ((docs, "en"), (docs.withColumn("lang", F.lit(None).cast("string")), None)):
+        kept = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, str(tmp_path))
+            assert kept.columns == docs.columns
+            got = {r.doc_id: r for r in kept.collect()}
+            assert all((r.Score, r.lang_pred, r.row_hash, r._times, r.lang) == (i / 2, "mine", i, "x", lang) for i, r in got.items())
+            assert set(got) == set(range(12)), name

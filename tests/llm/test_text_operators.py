@@ -86,12 +86,17 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
 
 
+def test_a_long_text_of_equal_words_repeats_nothing(spark):
+    texts = ["0 " * 200_000, "1 " * 100, " ".join(["0"] * 70 + prose(3, 20))]
+    found = suffix_dedup.repeated_passages(table(spark, texts).repartition(3)).collect()
+    assert [(r.doc_id, r.first_word, r.end_word, r.other_ids) for r in found] == [(2, 0, 70, [0])]
+
+
 def test_packing_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
-    texts = [*odd_texts, "<|endoftext|> don't  stop\n\n now"]
+    texts = [*odd_texts, "<|endoftext|> don't  stop\n\n now<|endoftext|>"]
     pieces = packing.pack(table(spark, texts).repartition(3), packing.default_ranks_file()).collect()
     ids = {i: [] for i in range(len(texts))}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):

@@ -93,3 +93,21 @@ def test_nearest_with_few_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (5, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in topk_search.nearest(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 5, 2)]
     assert topk_search.nearest(rows.where("vec_id > 5"), F.col("vec_id") == 0).count() == 0
+
+
+def test_vectors_meet_others_of_their_length(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.standard_normal(8 if i < 200 else 5).tolist()) for i in range(260)]
+    rows += [(1000 + i, v) for i, v in rows[150:230]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    near = {r.vec_id: r.component_id for r in embedding_dedup.near_vectors(table, 0.999999).collect()}
+    assert near == {i: i - 1000 if i >= 1000 else i for i, _ in rows}
+    whole = [(i, np.floor(np.array(v) * 1024)) for i, v in rows]
+    found = topk_search.nearest(table.select("vec_id", topk_search.whole_numbers(F.col("embedding")).alias("vector")),
+                                F.col("vec_id") % 50 == 0, k=3).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    expected = {q: sorted(((i, int(v @ w)) for i, w in whole if i != q and len(w) == len(v)), key=lambda x: (-x[1], x[0]))[:3]
+                for q, v in whole if q % 50 == 0}
+    assert got == expected

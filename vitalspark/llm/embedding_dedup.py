@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from vitalspark.sources.tables import stage
 DESCRIBED, FILED, SHARED = 8, 4, 3
 #: Pivots for each square root of the number of vectors.
 PIVOTS = 4
+#: Likenesses of vectors and pivots that a task holds at a time.
+COMPARED = 1 << 22
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -45,18 +48,30 @@ def apart(vectors: np.ndarray, most: float = 0.7) -> np.ndarray:
     return vectors[kept]
 
 
-def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``classes(class, rows, embedding)`` with ``near``, the nearest pivots in order."""
-    shared = classes.sparkSession.sparkContext.broadcast(_unit(pivots))
+def describe(classes: DataFrame, pivots: list[np.ndarray]) -> DataFrame:
+    """``classes(class, rows, embedding)`` with ``near``, the nearest pivots in order. ``pivots``
+    has a matrix for each length of vectors; they are numbered through."""
+    shared = classes.sparkSession.sparkContext.broadcast([_unit(p) for p in pivots])
+
+    def nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        likeness = vectors @ pivots.T
+        k = min(DESCRIBED, likeness.shape[1])
+        near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
+        return np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), axis=1, kind="stable"), 1)
 
     def run(batches):
         for batch in batches:
-            likeness = _unit(matrix(batch["embedding"])) @ shared.value.T
-            k = min(DESCRIBED, likeness.shape[1])
-            near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
-            near = np.take_along_axis(near, np.argsort(-np.take_along_axis(likeness, near, 1), axis=1, kind="stable"), 1)
-            lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, k, dtype=np.int32), near.ravel().astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "near"])
+            lengths, first = pc.list_value_length(batch["embedding"]).to_numpy(), 0
+            for pivots in shared.value:
+                of_length = np.flatnonzero(lengths == pivots.shape[1])
+                step = max(1, COMPARED // len(pivots))
+                for part in range(0, len(of_length), step):
+                    rows = batch.take(pa.array(of_length[part:part + step]))
+                    near = nearest(_unit(matrix(rows["embedding"])), pivots) + first
+                    lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32),
+                                                     near.ravel().astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "near"])
+                first += len(pivots)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in classes.schema.fields)
     return classes.mapInArrow(run, f"{schema}, near array<int>")
@@ -105,23 +120,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, block: int = 1024) ->
     reached over links, its own included) and ``kept`` (whether that is its own).
 
     Cosines are taken in double precision. Vectors that are NULL, empty or zero, or that have a
-    NULL or non-finite component, link with nothing, as do those whose length is not the
-    commonest one. Equal vectors are always linked. Other columns are not read.
+    NULL or non-finite component, link with nothing; others only with those of their own length.
+    Equal vectors are always linked. Other columns are not read.
     """
-    length = F.when(finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0), F.size("embedding"))
-    rows = vectors.select("vec_id", "embedding", length.alias("length"))
-    common = (rows.where(F.col("length").isNotNull()).groupBy("length").count()
-              .orderBy(F.desc("count"), "length").head())
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    keyed = rows.withColumn("class", F.when(F.col("length") == common.length, F.xxhash64("embedding")))
+    sound = finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    keyed = vectors.select("vec_id", "embedding", F.when(sound, F.xxhash64("embedding")).alias("class"))
     classes = stage(keyed.where(F.col("class").isNotNull()).groupBy("class").agg(
         F.count("*").alias("rows"), F.min("vec_id").alias("first"), F.first("embedding").alias("embedding")), "vectors")
-    pivots = max(DESCRIBED, math.ceil(PIVOTS * math.sqrt(classes.count())))
-    drawn = classes.orderBy("class").limit(pivots).select("embedding").toArrow()["embedding"]
+    pivots = []
+    for length, count in classes.groupBy(F.size("embedding")).count().collect():
+        drawn = classes.where(F.size("embedding") == length).orderBy("class") \
+            .limit(max(DESCRIBED, math.ceil(PIVOTS * math.sqrt(count)))).select("embedding").toArrow()["embedding"]
+        pivots.append(apart(matrix(drawn)))
 
-    filed = (describe(classes.select("class", "rows", "embedding"), apart(matrix(drawn)))
+    filed = (describe(classes.select("class", "rows", "embedding"), pivots)
              .withColumn("pivot", F.explode(F.slice("near", 1, FILED))))
     found = stage(block_pairs(stage(filed, "lists"), "pivot", "class", block).groupBy("pivot", "low", "high")
                   .applyInArrow(_links(least), "class long, links long, towards long"), "near")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalspark.llm.columns import set_aside
 from vitalspark.sources.tables import stage
 
 
@@ -98,14 +99,15 @@ def take(docs: DataFrame, mixed: DataFrame, seed: int = 7) -> DataFrame:
     """``docs``, all columns, each row as often as ``mixed`` (the result of ``mix`` for the same
     rows and seed) takes it. Equal rows share their copies: the total stays the same."""
     copies = mixed.groupBy("row_hash").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
-    own = docs.withColumn("row_hash", F.xxhash64("doc_id", "source", "text", F.lit(seed)))
+    rows, columns = set_aside(docs, "doc_id", "source", "text")
+    own = rows.withColumn("row_hash", F.xxhash64("doc_id", "source", "text", F.lit(seed)))
     nth = F.row_number().over(Window.partitionBy("row_hash").orderBy("doc_id"))
     joined = own.join(copies.where(F.col("_copies") > 0), "row_hash")
     single = joined.where(F.col("_rows") == 1).withColumn("_times", F.col("_copies"))
     equal = joined.where(F.col("_rows") > 1).withColumn("_nth", nth).withColumn(
         "_times", F.floor((F.col("_copies") + F.col("_rows") - F.col("_nth")) / F.col("_rows"))).drop("_nth")
     return (single.unionByName(equal).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))))
-            .select(*docs.columns))
+            .select(*columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

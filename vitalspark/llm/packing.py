@@ -25,19 +25,21 @@ from vitalspark.sources.tables import stage
 
 #: How the byte-level vocabulary cuts a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The one string that the vocabulary takes as a token of its own, wherever it stands.
+END = "<|endoftext|>"
 _encoders: dict[str, object] = {}
 
 
 def encoder(ranks_file: str):
-    """The tokenizer of a ``.tiktoken`` rank file, made once per Python process. Strings that
-    look like special tokens are ordinary text."""
+    """The tokenizer of a ``.tiktoken`` rank file, made once per Python process. The id after the
+    last rank is that of ``END``."""
     if ranks_file not in _encoders:
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         _encoders[ranks_file] = tiktoken.Encoding(
-            os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END: len(ranks)})
     return _encoders[ranks_file]
 
 
@@ -51,7 +53,11 @@ def tokenize(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, at = encoder(ranks_file).encode_ordinary, TaskContext.get().partitionId(), 0
+        tokenizer, part, at = encoder(ranks_file), TaskContext.get().partitionId(), 0
+
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode(text, allowed_special="all") if END in text else tokenizer.encode_ordinary(text)
+
         for batch in batches:
             for rows in tx.slices(batch):
                 ids = [np.array([*encode(text or ""), end_id], "<u4") for text in rows["text"].to_pylist()]

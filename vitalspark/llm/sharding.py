@@ -49,9 +49,10 @@ def place(rows: DataFrame, key: Column, shards: list[str], slots: int = SLOTS) -
     """
     table = rows.sparkSession.createDataFrame(
         [(slot, shards[shard]) for slot, shard in enumerate(lookup_table(shards, slots))], "_slot long, _shard string")
-    placed = rows.drop("slot", "shard").withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)))
+    own = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("slot", "shard")]
+    placed = rows.select(F.struct(*own).alias("row"), F.pmod(F.xxhash64(key), F.lit(slots)).alias("slot"))
     return placed.join(F.broadcast(table), F.col("slot") == F.col("_slot")) \
-        .withColumnRenamed("_shard", "shard").drop("_slot")
+        .select("row.*", "slot", F.col("_shard").alias("shard"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 64) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm import text as tx
 from vitalspark.llm.blocks import block_pairs
+from vitalspark.llm.columns import set_aside
 from vitalspark.operators.graph import pair_components
 from vitalspark.sources.tables import stage
 
@@ -162,13 +163,14 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     least = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     kept = (_grouped(docs, shingle, max_bits, seed).groupBy("group").agg(F.min(least).alias("_k"))
             .select(F.col("_k.doc_id").alias("_id"), F.col("_k.text_hash").alias("_hash")))
-    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    rows, own = set_aside(docs, "doc_id", "text")
+    rows = rows.withColumn("_text_hash", F.xxhash64("text"))
     equal = (rows.groupBy("doc_id", "_text_hash").count().where(F.col("count") > 1)
              .select(F.col("doc_id").alias("_i"), F.col("_text_hash").alias("_h"), F.lit(True).alias("_repeats")))
     rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))) \
         .join(equal, F.col("doc_id").eqNullSafe(F.col("_i")) & (F.col("_text_hash") == F.col("_h")), "left")
     repeats = rows.where("_repeats").dropDuplicates(["doc_id", "_text_hash"])
-    return rows.where(F.col("_repeats").isNull()).union(repeats).select(*docs.columns)
+    return rows.where(F.col("_repeats").isNull()).union(repeats).select(*own)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

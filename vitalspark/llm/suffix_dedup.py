@@ -12,7 +12,7 @@ document first, whatever other texts have in common with parts of them.
 
 Suffixes and windows are dealt out by ranges of their content and position, so a passage in a
 third of all documents is spread over many tasks; where equal windows may go on in the next
-task, the first ones of each task are compared once more in a small second step.
+task, the documents at the start of each task are compared once more in a small second step.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalspark.llm import text as tx
+from vitalspark.llm.columns import set_aside
 from vitalspark.sources.tables import stage, unstage
 
 #: A passage must have this many words to count as repeated.
@@ -187,11 +188,15 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, gram: int = GRAM) ->
     windows = stage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                     .mapInArrow(_shared_windows(words, gram), _WINDOW), "windows")
     order = _names(_WINDOW)
+    content = ["window", "doc_id", "text_hash"]
     found = stage(windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats, _SPAN), "passages")
     unstage(windows)
-    edges = (found.where(F.col("window").isNotNull()).select(*order).distinct()
-             .coalesce(1).sortWithinPartitions(*order).mapInArrow(_repeats, _SPAN))
-    spans = (found.where(F.col("window").isNull()).union(edges.where(F.col("window").isNull()))
+    edges = found.where(F.col("window").isNotNull()).drop("other_id")
+    first = F.first(F.struct("doc_id", "text_hash")).over(Window.partitionBy("window").orderBy("doc_id", "text_hash"))
+    later = (edges.select(*content).distinct().withColumn("earliest", first)
+             .where(F.col("earliest") != F.struct("doc_id", "text_hash"))
+             .select(*content, F.col("earliest.doc_id").alias("other_id")))
+    spans = (found.where(F.col("window").isNull()).unionByName(edges.join(later, content))
              .select("doc_id", "text_hash", "first_word", (F.col("first_word") + words).alias("end_word"), "other_id"))
 
     along = Window.partitionBy("doc_id", "text_hash").orderBy("first_word", "end_word")
@@ -227,9 +232,10 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return b"".join([*kept, raw[at:]]).decode().strip()
 
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(cuts, same, "left").select(*docs.columns, "_cuts")
-    others = [f for f in docs.schema.fields if f.name != "text"]
-    return joined.mapInArrow(cut, StructType([*others, docs.schema["text"]])).select(*docs.columns)
+    rows, own = set_aside(docs, "doc_id", "text")
+    joined = rows.join(cuts, same, "left").select(*rows.columns, "_cuts")
+    others = [f for f in rows.schema.fields if f.name != "text"]
+    return joined.mapInArrow(cut, StructType([*others, rows.schema["text"]])).select(*own)
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ others, which can then leave out most of their trees from the start.
 from __future__ import annotations
 
 import heapq
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,24 +118,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     smaller ids, and fewer candidates give fewer rows.
 
     Components are whole numbers. Vectors that are NULL or empty, have a NULL or non-finite
-    component, have no id or not the commonest length take no part. Repeated rows count once; a
-    query is never its own candidate.
+    component or have no id take no part. Vectors of different lengths have no product: a query
+    meets those of its own length. Repeated rows count once; a query is never its own candidate.
     """
     sound = vectors.where(finite(F.col("vector")) & F.col("vec_id").isNotNull())
-    common = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    dimensions = common.n if common else 0
-    rows = stage(sound.where(F.size("vector") == dimensions).select("vec_id", "vector", is_query.alias("asks")).distinct(), "vectors")
-    total, asking = rows.count(), rows.where("asks").count()
-    shards, blocks = max(1, math.ceil(total / SHARD)), max(1, math.ceil(asking / QUERIES))
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    rows = rows.withColumn("shard", home).withColumn("part", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    rows = stage(sound.select("vec_id", "vector", is_query.alias("asks"), F.size("vector").alias("n")).distinct(), "vectors")
+    sizes = rows.groupBy("n").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"),
+                                  F.greatest(F.ceil(F.count_if("asks") / QUERIES), F.lit(1)).cast("int").alias("parts"))
+    rows = (rows.join(sizes, "n").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards").cast("int"))
+            .withColumn("part", F.pmod(F.hash("vec_id"), "parts")))
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"),
+                                        F.col("n").alias("in_n"), F.col("shards").alias("in_shards"),
                                         F.col("shard").alias("in_shard"), F.col("part").alias("in_part"))
     schema = "query_id long, vec_id long, score long"
 
     def look(queries: DataFrame) -> DataFrame:
-        parts = rows.drop("part").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return parts.groupBy("shard", "part").cogroup(queries.groupBy("in_shard", "in_part")) \
+        parts = rows.drop("part").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return parts.groupBy("n", "shard", "part").cogroup(queries.groupBy("in_n", "in_shard", "in_part")) \
             .applyInArrow(_search_shard(k), schema)
 
     lowest = float(-(2 ** 63))
@@ -145,7 +143,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     others = (queries.join(reached, "query_id", "left")
               .withColumn("least", F.coalesce(F.col("least").cast("double"), F.lit(lowest)))
               .withColumnRenamed("in_shard", "home")
-              .withColumn("in_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+              .withColumn("in_shard", F.explode(F.sequence(F.lit(0), F.col("in_shards") - 1)))
               .where(F.col("in_shard") != F.col("home")).drop("home"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.union(look(others)).withColumn("rank", rank).where(F.col("rank") <= k) \
