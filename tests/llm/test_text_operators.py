@@ -368,3 +368,34 @@ def test_attention_gradient():
             losses.append(model.gradients(seen, following)[0])
         weights[at] += 1e-4
         assert math.isclose((losses[0] - losses[1]) / 2e-4, slopes[name][at], rel_tol=2e-2, abs_tol=1e-4), name
+
+
+def test_languages_with_thousands_of_letters():
+    """Made-up words of two scripts, most of them with letters that are not among the common ones."""
+    draw = np.random.default_rng(11)
+    words = {lang: ["".join(chr(first + i) for i in draw.integers(0, 2500, 2)) for _ in range(2500)]
+             for lang, first in (("zh", 0x4E00), ("ko", 0xAC00))}
+    rank = np.minimum(draw.zipf(1.2, 60_000) - 1, 2499).tolist()
+    text = lambda lang, n, least=0: "".join(words[lang][max(least, rank.pop())] for _ in range(n))
+    model = language_id.learn({lang: [text(lang, 300) for _ in range(60)] for lang in words} | {"en": [" ".join(prose(1, 3000))]})
+    assert len(model.alphabet) > 1000 and len(model.rare)
+    for lang in words:
+        rare = "".join(w for w in words[lang] if all(c in model.alphabet[300:] for c in w))
+        assert len(rare) > 200 and language_id.predict([text(lang, 100), rare], model)[0] == [lang] * 2
+    piece = model.alphabet[400] + model.alphabet[2] + model.alphabet[500]
+    assert language_id.phrases([piece], model)[0].min() >= 1
+
+
+@pytest.mark.parametrize("notice, labels", [
+    ("Licensed under the Apache License, Version 2.0", "apache,apache-2.0"),
+    ("Licensed under the Apache Software License, Version 2.0 (the License)", ""),
+    ("Licensed under the Mozilla Public License, Version 2.0", "mpl-2.0"),
+    ("Licensed under the Educational Community License, Version 2.0", ""),
+    ("It is licensed under the GNU General Public License version 2.", "gpl,gpl-2.0"),
+    ("Licensed under the terms of the GNU General Public License, version 3", "gpl,gpl-3.0"),
+    ("licensed under the GNU Lesser General Public License version 2.1", "lgpl-2.1"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", "isc"),
+])
+def test_notices_name_their_own_licence(spark, notice, labels):
+    found = license_scan.scan_licenses(table(spark, [f"Some words. {notice} and more"])).first()
+    assert found.labels == labels

@@ -23,6 +23,8 @@ from vitalspark.llm import text as tx
 
 #: Bounds of the sample that a language is learned from: texts, and characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 600
+#: The most frequent letters have a column of the transition table; rarer ones share one sorted list.
+COLUMNS = 250
 #: Symbols: blanks and everything else that is no letter; letters that no sample has.
 BLANK, UNSEEN = 0, 1
 #: Long texts are parsed in pieces of this many symbols side by side; a cut adds at most one
@@ -36,13 +38,16 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` has a row for each state and a column for each symbol: four times the next
-    state plus the number of phrases that end on the way. ``roots`` and ``weights`` go with
-    ``languages``."""
+    """``table`` has a row for each state and a column for each frequent symbol: four times the next
+    state plus the number of phrases that end on the way. ``rare`` has the keys of all other
+    transitions (state times the number of symbols, plus the symbol), sorted, and ``rare_to``
+    where they lead. ``roots`` and ``weights`` go with ``languages``."""
 
     languages: list[str]
     alphabet: str
     table: np.ndarray
+    rare: np.ndarray
+    rare_to: np.ndarray
     roots: np.ndarray
     weights: np.ndarray
 
@@ -79,7 +84,8 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 @functools.lru_cache(maxsize=2)
 def _symbols_of(alphabet: str) -> np.ndarray:
     """The symbol of every code point."""
-    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000) * np.uint8(UNSEEN)
+    kind = np.uint8 if len(alphabet) <= COLUMNS else np.int32
+    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), kind, 0x110000) * kind(UNSEEN)
     for i, letter in enumerate(alphabet):
         for form in (letter, letter.upper()):
             if len(form) == 1:
@@ -105,27 +111,48 @@ def learn(samples: dict[str, list[str]]) -> LanguageModel:
         for char in "".join(texts).lower():
             if char.isalpha():
                 letters[char] = letters.get(char, 0) + 1
-    alphabet = "".join(sorted(sorted(letters, key=lambda c: (-letters[c], c))[:250]))
+    alphabet = "".join(sorted(letters, key=lambda c: (-letters[c], c)))
+    width = min(len(alphabet), COLUMNS) + 2
     tables, roots, weights, size = [], [], [], 0
+    rare: dict[int, int] = {}
     for _, texts in sorted(samples.items()):
         symbols, _ = _symbols([" ".join(texts)], alphabet)
         following = suffix_automaton(symbols.tolist())
         # Where no piece goes on, a phrase ends and the next one begins with the symbol; one
         # that the sample lacks is a phrase by itself.
-        begin = np.full(len(alphabet) + 2, 4 * size + 2, np.int64)
+        begin = np.full(width, 4 * size + 2, np.int64)
         for symbol, to in following[0].items():
-            begin[symbol] = 4 * (size + to) + 1
+            if symbol < width:
+                begin[symbol] = 4 * (size + to) + 1
         table = np.tile(begin, (len(following), 1))
         table[0] -= 1
         for state, steps in enumerate(following):
             for symbol, to in steps.items():
-                table[state, symbol] = 4 * (size + to)
+                if symbol < width:
+                    table[state, symbol] = 4 * (size + to)
+                else:
+                    rare[(size + state) * (len(alphabet) + 2) + symbol] = 4 * (size + to)
         tables.append(table.astype(np.int32))
         roots.append(size)
         weights.append(np.log2(max(2, len(symbols))))
         size += len(following)
     stacked = np.concatenate(tables) if tables else np.zeros((0, 2), np.int32)
-    return LanguageModel(sorted(samples), alphabet, stacked, np.array(roots, np.int32), np.array(weights))
+    keys = np.array(sorted(rare), np.int64)
+    return LanguageModel(sorted(samples), alphabet, stacked, keys, np.array([rare[k] for k in keys.tolist()], np.int64),
+                         np.array(roots, np.int32), np.array(weights))
+
+
+def _rare_steps(model: LanguageModel, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """What the transition table would have for symbols without a column."""
+    def follow(state: np.ndarray) -> np.ndarray:
+        key = state.astype(np.int64) * (len(model.alphabet) + 2) + symbols
+        at = np.minimum(np.searchsorted(model.rare, key), len(model.rare) - 1)
+        return np.where(model.rare[at] == key, model.rare_to[at], -1)
+
+    root = np.broadcast_to(model.roots[:, None], state.shape)
+    on, again = follow(state), follow(root)
+    again = np.where(again >= 0, again + 1, 4 * root.astype(np.int64) + 2) - (state == root)
+    return np.where(on >= 0, on, again)
 
 
 def phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +174,13 @@ def phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndar
         n = running[step]
         if not n:
             break
-        to = flat[state[:, :n] * width + symbols[start[:n] + step]]
+        now = symbols[start[:n] + step]
+        if len(model.rare):
+            to = flat[state[:, :n] * width + np.minimum(now, width - 1)]
+            rare = np.flatnonzero(now >= width)
+            to[:, rare] = _rare_steps(model, state[:, rare], now[rare])
+        else:
+            to = flat[state[:, :n] * width + now]
         count[:, :n] += to & 3
         state[:, :n] = to >> 2
     count += state != model.roots[:, None]  # the phrase that the end of the text cuts off
@@ -175,11 +208,12 @@ def predict(texts: list[str | None], model: LanguageModel) -> tuple[list[str], n
 
 
 def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Learn from ``labelled(text, lang)``: for each language ``texts`` different texts, picked by
-    a hash, and the first ``chars`` characters of each. NULL labels and texts are left out."""
-    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", F.substring("text", 1, chars).alias("part"))
-            .withColumn("hash", F.xxhash64("part")))
+    """Learn from ``labelled(text, lang)``: for each language ``texts`` different excerpts of at most
+    ``chars`` characters, picked by a hash, from any place of their texts. NULL labels and texts
+    and excerpts without a letter are left out."""
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    rows = (labelled.where(F.col("lang").isNotNull()).select("lang", F.substring(F.col("text"), start, F.lit(chars)).alias("part"))
+            .where(F.col("part").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("part")))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     chosen = rows.select("lang", "hash").distinct().withColumn("nth", nth).where(F.col("nth") <= texts)
     parts = (rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash")

@@ -26,18 +26,25 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-#: Notices that may be slightly changed, with their licence's SPDX identifier in lower case.
+#: Notices that may be slightly changed, with their licence's SPDX identifier in lower case, and the
+#: word pairs without which a text is another licence's notice.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license", "version 2"),
     ("bsd-3-clause", "redistribution and use in source and binary forms with or without modification are "
                      "permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
+    ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license", "attribution 4"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "by nc", "nc 4"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general", "version 2"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general", "version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+            "is hereby granted", "without fee"),
+    ("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", "lesser general", "2 1"),
+    ("lgpl-3.0", "licensed under the gnu lesser general public license version 3", "lesser general", "version 3"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "and associated documentation files"),
-    ("mit", "released under the mit license"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+            "and associated documentation files", "free of", "of charge"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public", "2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license version 2 0", "mozilla public", "2 0"),
 ]
 #: Words of ASCII letters in lower case, digits and all characters beyond ASCII. The separators
 #: are listed one by one, which the pattern matcher turns into a single table.
@@ -49,19 +56,22 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+def template_grams(spark: SparkSession, templates: list[tuple[str, ...]]) -> DataFrame:
     """One row per two-word gram of a template: ``template`` (its index), ``label``, ``size`` (its
-    words), ``at`` (the gram's position) and the gram's words ``one`` and ``two``."""
+    words), ``needed`` (positions of the grams that must be there), ``at`` (the gram's position)
+    and the gram's words ``one`` and ``two``."""
     rows = []
-    for i, (label, text) in enumerate(templates):
+    for i, (label, text, *pairs) in enumerate(templates):
         found = re.findall(WORD, text.lower())
         if len(found) < 2:
             raise ValueError(f"a template needs two words: {text!r}")
-        rows += [(i, label, len(found), at, *found[at:at + 2]) for at in range(len(found) - 1)]
-    return spark.createDataFrame(rows, "template int, label string, size int, at int, one string, two string")
+        grams = [found[at:at + 2] for at in range(len(found) - 1)]
+        needed = [grams.index(pair.split()) for pair in pairs]
+        rows += [(i, label, len(found), needed, at, *gram) for at, gram in enumerate(grams)]
+    return spark.createDataFrame(rows, "template int, label string, size int, needed array<int>, at int, one string, two string")
 
 
-def gram_votes(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+def gram_votes(docs: DataFrame, templates: list[tuple[str, ...]]) -> DataFrame:
     """Every place where a gram of ``templates`` stands in ``docs(doc_id, text)``: one row with
     the document (``doc_id``, ``text_hash``), the template's columns, the gram's first word in
     the text (``word``) and the ``diagonal`` it votes for."""
@@ -74,7 +84,7 @@ def gram_votes(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
                .withColumn("_code", F.xxhash64(F.get("w", word), F.get("w", word + 1))))
     same = (F.get("w", word) == F.col("one")) & (F.get("w", word + 1) == F.col("two"))
     return (rolling.join(F.broadcast(grams), F.col("_code") == F.col("_key")).where(same)
-            .select("doc_id", "text_hash", "template", "label", "size", "at", "word",
+            .select("doc_id", "text_hash", "template", "label", "size", "needed", "at", "word",
                     (word - F.col("at")).alias("diagonal")))
 
 
@@ -84,10 +94,10 @@ def places(votes: DataFrame, shift: int = 2, least: float = 0.75) -> DataFrame:
     template's words that stand there.
 
     Diagonals up to ``shift`` words apart are one place; a place with less than ``least`` of
-    the words is dropped. With ``shift=0, least=1`` the template's words must stand
+    the words, or without a pair that the template needs, is dropped. With ``shift=0, least=1`` the template's words must stand
     consecutively. Rows with equal id and text are one document here.
     """
-    place = ["doc_id", "text_hash", "template", "label", "size"]
+    place = ["doc_id", "text_hash", "template", "label", "size", "needed"]
     lines = votes.groupBy(*place, "diagonal").agg(
         F.collect_set("at").alias("seen"), F.min("word").alias("first_word"),
         F.max(F.col("word") + 2).alias("end_word"))
@@ -99,7 +109,8 @@ def places(votes: DataFrame, shift: int = 2, least: float = 0.75) -> DataFrame:
                      F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
                      F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")))
     stand = F.array_distinct(F.flatten(F.transform("seen", lambda at: F.array(at, at + 1))))
-    return (lines.withColumn("share", F.size(stand) / F.col("size")).where(F.col("share") >= least)
+    whole = F.size(F.array_except("needed", "seen")) == 0
+    return (lines.withColumn("share", F.size(stand) / F.col("size")).where((F.col("share") >= least) & whole)
             .select("doc_id", "text_hash", "template", "label", "first_word", "end_word", "share"))
 
 
@@ -108,7 +119,7 @@ def joined_labels(label: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
-                  notices: list[tuple[str, str]] | None = None) -> DataFrame:
+                  notices: list[tuple[str, ...]] | None = None) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: ``n_words``, the places of exact ``phrases``
     (``n_base``, their smallest and largest start ``first_word`` and ``last_word``, or NULL,
     and ``base_labels``), ``labels`` with those of ``notices`` as well, and ``score``, the
