@@ -52,7 +52,9 @@ def test_release_codes_follow_persons_and_the_secret(spark, tmp_path):
     assert set(first) == set(persons) and len({stay for stay, _ in first.values()}) == 5
     assert first["p1"][1] == first["p2"][1] and len({subject for _, subject in first.values()}) == 4
     assert codes("again", "made up") == first
-    assert not set(codes("random", None).values()) & set(first.values())
+    drawn = codes("random", None)
+    assert not set(drawn.values()) & set(first.values()) and len({stay for stay, _ in drawn.values()}) == 5
+    assert drawn["p1"][1] == drawn["p2"][1] and len({subject for _, subject in drawn.values()}) == 4
 
 
 def test_one_patients_events_come_from_one_folder(spark, tmp_path):
