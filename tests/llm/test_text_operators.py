@@ -153,6 +153,29 @@ def test_mix_meets_targets(spark):
     assert taken.count() == sum(r.copies for r in mixing.mix(docs.union(docs)).collect())
 
 
+@pytest.mark.parametrize("power", [0.0, 0.5, 2.0])
+def test_mix_takes_documents_in_order_of_their_odds(spark, power):
+    draw = np.random.default_rng(8)
+    docs = table(spark, [" ".join(["w"] * int(n)) for n in draw.integers(0, 200, 900)],
+                 [str(s) for s in draw.choice(["a", "b", "c"], 900, p=[.5, .3, .2])])
+    rows = mixing.mix(docs, length_power=power, intervals=32).collect()
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        whole, part = divmod(own[0].target / own[0].source_size, 1)
+        left, expected = part * own[0].source_size, {}
+        if part:
+            def rank(r):
+                u = ((r.row_hash % 2**64 >> 11) + 0.5) / 2**53
+                return u / (1 - u) / max(r["size"], 1) ** power
+            for r in sorted(own, key=rank):
+                expected[r.doc_id] = left > 0 and r["size"] / 2 <= left
+                left -= r["size"]
+        assert {r.doc_id: r.copies for r in own} == {r.doc_id: whole + expected.get(r.doc_id, 0) for r in own}
+        again = [r["size"] for r in own if r.copies > whole]
+        if power and again:
+            assert np.mean(again) > np.mean([r["size"] for r in own])
+
+
 def test_mix_without_documents(spark):
     assert mixing.mix(table(spark, [])).count() == 0
 

@@ -1,10 +1,11 @@
 """Mix sources to target shares by Pareto order sampling.
 
-Every document is to appear ``target / size of its source`` times. The whole part of that
-number is certain; the rest is an inclusion probability ``p``. Documents are ranked by random
-odds divided by inclusion odds, ``u / (1 - u) * (1 - p) / p``, and the first ones are taken
-until the words still missing from the source's target are filled. Ranks come from a hash of
-the row and a seed, so reruns agree.
+A document of average length is to appear ``target / size of its source`` times. The whole part of
+that number is certain for all documents of the source; the rest is an inclusion probability,
+whose odds grow with a document's length: a long text is worth a repeat more than a stub.
+Documents are ranked by random odds ``u / (1 - u)`` divided by inclusion odds, and the first
+ones are taken until the words still missing from the source's target are filled. Ranks come
+from a hash of the row and a seed, so reruns agree.
 
 No source is sorted as a whole: words are first summed per source and rank interval, with
 partial sums on the map side, and only the interval in which a source's target is reached is
@@ -27,7 +28,7 @@ def word_count(text: Column) -> Column:
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: float = 1.5,
                    most: float = 2.0) -> DataFrame:
-    """``sizes(source, source_size)``, one row per source, with the source's ``target`` size.
+    """``sizes(source, source_size)``, one row per source, with the source's ``target`` size and its other columns.
 
     Sources take the ``weights`` in turn, in order of their names (NULL last), and share
     ``volume`` times the total size by weight. No target exceeds ``most`` times its source:
@@ -49,15 +50,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), vol
     rows = rows.withColumn("_nth", F.row_number().over(order))
     level = F.min(F.when(~F.col("_full"), F.struct("_nth", "_share"))).over(whole)
     return rows.withColumn("_level", level["_share"]).select(
-        "source", "source_size",
+        *sizes.columns,
         F.when(F.col("_full"), F.col("_limit")).otherwise(F.col("_level") * F.col("_w")).alias("target"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: float = 1.5,
-        most: float = 2.0, seed: int = 7, intervals: int = 1 << 16) -> DataFrame:
+        most: float = 2.0, seed: int = 7, intervals: int = 1 << 16, length_power: float = 0.5) -> DataFrame:
     """``docs(doc_id, text, source)`` with ``size`` (words), ``source_size``, ``target``,
     ``copies`` (how often the mix takes the document) and the ``row_hash`` it was ranked by.
 
+    The odds of a further copy grow with the ``length_power`` of a document's size (0: all alike).
     A source's taken words miss its target by at most half the size of the document at which
     the target is reached. NULL and empty texts have size 0 and their copies add no words;
     NULL is a source of its own. Equal rows are taken or left one by one. Columns of ``docs``
@@ -65,11 +67,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), volume: float =
     """
     rows = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                              F.xxhash64("doc_id", "source", "text", F.lit(seed)).alias("row_hash")), "sizes")
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, volume, most)
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("_mean"))
+    targets = source_targets(sizes, weights, volume, most)
     targets = targets.withColumn("_times", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                                  .otherwise(0.0)).withColumn("_p", F.col("_times") - F.floor("_times"))
     u = (F.shiftrightunsigned("row_hash", 11) + 0.5) / float(1 << 53)
-    odds = u / (1 - u) * (1 - F.col("_p")) / F.col("_p")
+    inclusion = F.col("_p") / (1 - F.col("_p")) * F.pow(F.greatest("size", F.lit(1)) / F.col("_mean"), F.lit(length_power))
+    odds = u / (1 - u) / inclusion
     ranked = (rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
               .drop("_source").withColumn("_odds", F.when(F.col("_p") > 0, odds))
               .withColumn("_interval", F.floor(F.col("_odds") / (1 + F.col("_odds")) * intervals)))
