@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from vitalspark.llm import (language_id, license_scan, lm_score, mixing, packing, sharding, simhash_dedup,
                             suffix_dedup)
+from vitalspark.llm import text as tx
 
 SCHEMA = "doc_id long, text string, source string, key long, word string"
 SYLLABLES = {"en": "th er on an re he in ed nd ha at en es of or".split(),
@@ -248,6 +249,24 @@ def test_cross_parsing_counts_longest_pieces():
     assert counts[0, 0] == 2 and counts[1, 0] == 2
 
 
+def test_words_with_like_hashes_are_told_apart(spark):
+    words = [f"w{i}" for i in range(3000)]
+    raw = " ".join(words).encode()
+    begins, ends, _ = tx.words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    seen, alike = {}, []
+    for word, h in zip(words, (tx.word_hashes(np.frombuffer(raw, np.uint8), begins, ends) >> np.uint64(48)).tolist()):
+        if h in seen:
+            alike.append((seen[h], word))
+        seen[h] = word
+    assert len(alike) > 20
+    texts = []
+    for i, pair in enumerate(alike):
+        around = [f"p{i}x{j}" for j in range(80)]
+        texts += [" ".join([*around[:40], word, *around[40:]]) for word in pair]
+    assert suffix_dedup.repeated_passages(table(spark, texts)).count() == 0
+    assert suffix_dedup.repeated_passages(table(spark, texts + texts[:1])).count() == 1
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(50, 70)
     texts = [" ".join(prose(60 + i, 60 + 9 * i) + shared + prose(90 + i, 40 + i)) for i in range(30)]

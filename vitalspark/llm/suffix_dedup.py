@@ -13,6 +13,9 @@ document first, whatever other texts have in common with parts of them.
 Suffixes and windows are dealt out by ranges of their content and position, so a passage in a
 third of all documents is spread over many tasks; where equal windows may go on in the next
 task, the documents at the start of each task are compared once more in a small second step.
+
+Words are compared as 16-bit hashes of overlapping pairs, so a changed word has to go unnoticed
+twice: once in four thousand million. Only the first or last word of a passage is in a single pair.
 """
 
 from __future__ import annotations
@@ -63,8 +66,8 @@ def kept_suffixes(hashes: np.ndarray, firsts: np.ndarray, words: int, gram: int)
 
 
 def _suffixes(words: int, gram: int):
-    """Arrow batches of ``doc_id``, ``text_hash``, ``text`` to rows of kept suffixes: 16-bit hashes
-    of the words that follow and of those before, and how far before it its windows begin."""
+    """Arrow batches of ``doc_id``, ``text_hash``, ``text`` to rows of kept suffixes: 16-bit hashes of the
+    word pairs that follow and of those that begin before, and how far before it its windows begin."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in tx.slices(batch):
@@ -74,8 +77,9 @@ def _suffixes(words: int, gram: int):
                 at, first, last = kept_suffixes(hashes, firsts, words, gram)
                 text = np.searchsorted(firsts, at, "right") - 1
                 none = np.zeros(words, ">u2")
-                short = np.concatenate([none, (hashes >> np.uint64(48)).astype(">u2"), none])
-                follows = short[words + at[:, None] + np.arange(words)]
+                pairs = tx.mix(hashes * _BASE + np.append(hashes[1:], np.uint64(0))[:len(hashes)])
+                short = np.concatenate([none, (pairs >> np.uint64(48)).astype(">u2"), none])
+                follows = short[words + at[:, None] + np.arange(words - 1)]
                 before = short[words + at[:, None] + np.arange(gram - words, 0)]
                 ids = pc.fill_null(rows["doc_id"].cast(pa.int64()), int(_LAST)).to_numpy()
                 yield pa.RecordBatch.from_arrays(
@@ -113,7 +117,7 @@ def _shared_windows(words: int, gram: int):
         back = np.arange(words - gram, -1, -1)[:, None]
         chosen = (back >= np.maximum(nearest, words - reach[within])) & (back <= farthest)
         begin, row = np.nonzero(chosen)
-        content = sums[begin + words, row] - sums[begin, row] * tx.powers(int(_BASE), words + 1)[words]
+        content = sums[begin + words - 1, row] - sums[begin, row] * tx.powers(int(_BASE), words)[words - 1]
         return pa.RecordBatch.from_arrays(
             [pa.array(tx.mix(content).view(np.int64)), pa.array(doc[row]), pa.array(text[row]),
              pa.array(word[row] - back[begin, 0])], _names(_WINDOW))
@@ -124,12 +128,12 @@ def _shared_windows(words: int, gram: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = [_matrix(batch["follows"], words), _matrix(batch["before"], words - gram),
+            now = [_matrix(batch["follows"], words - 1), _matrix(batch["before"], words - gram),
                    *(batch[n].to_numpy() for n in _names(_SUFFIX)[2:])]
             if last is not None:
                 now = [np.concatenate(x) for x in zip(last, now)]
             differs = np.concatenate([now[0][1:] != now[0][:-1], np.ones((len(now[0]) - 1, 1), bool)], axis=1)
-            agree = np.concatenate([[reached], differs.argmax(axis=1)])
+            agree = np.concatenate([[reached], differs.argmax(axis=1) + 1])  # a pair more is a word more
             yield windows([x[:-1] for x in now], np.maximum(agree[:-1], agree[1:]))
             last, reached = [x[-1:] for x in now], agree[-1]
         if last is not None:
