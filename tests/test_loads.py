@@ -126,7 +126,7 @@ def test_a_crash_between_delete_and_replace_loses_nothing(spark, monkeypatch):
 
     def crash(df, path, partition_by=None, mode="overwrite"):
         for folder in os.listdir(path):
-            if folder.startswith("day="):  # the old partition is gone, the new one not yet there
+            if folder.startswith("hour="):  # the old partition is gone, the new one not yet there
                 os.rename(os.path.join(path, folder), os.path.join(path, "_gone"))
         raise KeyboardInterrupt
 
@@ -144,7 +144,13 @@ def test_a_merge_reads_only_the_partitions_it_touches(spark):
     rows = ingest.upsert_measurements(_measurements(spark, [(t0 + dt.timedelta(days=i), 1, "p", 1.0) for i in range(5)]), target)
     assert rows.count() == 5
     table = read_table(spark, target)
-    touched = merge.in_partitions(table, "day", [t0.date()])
+    hour = int(t0.timestamp()) // 3600
+    touched = merge.in_partitions(table, "hour", [hour])
     assert len(touched.inputFiles()) == 5 and touched.count() == 1
     plan = touched._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan
+    assert "PartitionFilters: [isnotnull(hour" in plan or "PartitionFilters: [(hour" in plan
+
+    before = set(table.inputFiles())
+    late = ingest.upsert_measurements(_measurements(spark, [(t0 + dt.timedelta(minutes=9), 1, "p", 2.0)]), target)
+    assert late.count() == 6
+    assert {f.split("/hour=")[1].split("/")[0] for f in before ^ set(read_table(spark, target).inputFiles())} == {str(hour)}

@@ -23,12 +23,14 @@ from vitalspark.sources.tables import read_file, read_table, stage, table_exists
 
 
 def replace_partitions(rows: DataFrame, target: str, partition_col: str) -> None:
-    """Replace the partitions of ``target`` that ``rows`` fall into, safe against crashes."""
+    """Replace the partitions of ``target`` that ``rows`` fall into, safe against crashes. Rows are
+    brought together by partition before they are written, so that small partitions have one
+    file; adaptive execution splits those too large for a task."""
     staged = stage(rows, "merge")
     files = staged.inputFiles()
     if files:
         write_file(rows.sparkSession, f"{target}/_pending", f"{partition_col}\n{files[0].rsplit('/', 1)[0]}")
-        write_table(staged, target, partition_by=[partition_col])
+        write_table(staged.hint("rebalance", partition_col), target, partition_by=[partition_col])
         write_file(rows.sparkSession, f"{target}/_pending", "")
         unstage(staged)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from vitalspark.functions.waves import sample_count
 from vitalspark.operators.joins import join_small
 from vitalspark.operators.merge import merge_distinct, merge_greatest
+from vitalspark.operators.sequences import hour_bucket
 from vitalspark.plans.common import is_measured
 from vitalspark.schemas import TABLE_SCHEMAS, check_schema
 from vitalspark.session import job_folder
@@ -175,9 +176,10 @@ MEASUREMENT_KEY = ["ts", "numeric_id", "patient_id"]
 def upsert_measurements(batch: DataFrame, target: str) -> DataFrame:
     """Merge a batch of measurements into the keyed table at ``target``: a new key is
     inserted, a known key keeps the greater of stored and incoming value (keys repeated in
-    the batch likewise). Any split, order or replay of batches gives the same table."""
-    rows = batch.select(*MEASUREMENT_KEY, "value").withColumn("day", F.to_date("ts"))
-    merge_greatest(rows, target, MEASUREMENT_KEY, "value", "day")
+    the batch likewise). Any split, order or replay of batches gives the same table. It is
+    partitioned by hours since 1970, so a batch reads and rewrites only the hours it has rows of."""
+    rows = batch.select(*MEASUREMENT_KEY, "value").withColumn("hour", hour_bucket("ts"))
+    merge_greatest(rows, target, MEASUREMENT_KEY, "value", "hour")
     return read_table(batch.sparkSession, target, rows.schema).select(*MEASUREMENT_KEY, "value")
 
 

@@ -26,6 +26,7 @@ from vitalspark.operators.episodes import enrich_episodes
 from vitalspark.operators.merge import (finish_replacement, in_partitions, keyed_rows, merge_distinct,
                                         merge_partitions, partitions_of, replace_partitions)
 from vitalspark.operators.reshape import pivot_max
+from vitalspark.operators.sequences import hour_bucket
 from vitalspark.operators.waves import unfold_chunks
 from vitalspark.plans.alerts import merge_episode_batch
 from vitalspark.plans.common import WIDE_SUB_LABELS, is_measured
@@ -89,12 +90,12 @@ def wide_numerics_stream(spark: SparkSession, source: str, defs_path: str, targe
     def handle(batch: DataFrame, _epoch: int) -> None:
         labelled = numeric_definitions_asof(batch.where(is_measured()), defs)
         partial = (pivot_max(labelled, ["ts", "patient_id"], "sub_label", "value", sub_labels, "float")
-                   .withColumn("day", F.to_date("ts")))
-        merge_partitions(partial, table, "day", lambda rows: rows.groupBy("ts", "patient_id", "day").agg(
+                   .withColumn("part", hour_bucket("ts")))
+        merge_partitions(partial, table, "part", lambda rows: rows.groupBy("ts", "patient_id", "part").agg(
             *[F.max(F.col(f"`{c}`")).alias(c) for c in sub_labels]))
 
     run_batches(read_stream(spark, source, "numeric_values", files_per_trigger), f"{target}/_checkpoint", handle)
-    schema = "ts timestamp, patient_id string, " + ", ".join(f"`{c}` float" for c in sub_labels) + ", day date"
+    schema = "ts timestamp, patient_id string, " + ", ".join(f"`{c}` float" for c in sub_labels) + ", part bigint"
     return read_table(spark, table, _ddl(spark, schema)).select("ts", "patient_id", *[F.col(f"`{c}`") for c in sub_labels])
 
 
@@ -108,8 +109,8 @@ def hourly_vitals_stream(spark: SparkSession, source: str, defs_path: str, targe
                          sub_labels: tuple[str, ...] = ("HR", "SpO2"), files_per_trigger: int = 1) -> DataFrame:
     """Hourly n, min, max and mean per patient and sub-label, counting exact repeats once.
 
-    Distinct labelled rows are kept in a day-partitioned table; each batch merges into it
-    and the statistics of the days it touched are recomputed from it, so the result is
+    Distinct labelled rows are kept in a table with a partition for each hour; each batch merges into
+    it and the statistics of the hours it touched are recomputed from it, so the result is
     exact for late rows of any age and unchanged by a replayed batch.
     """
     defs = _static(spark, defs_path, "numeric_defs")
@@ -119,20 +120,20 @@ def hourly_vitals_stream(spark: SparkSession, source: str, defs_path: str, targe
         labelled = (numeric_definitions_asof(batch.where(is_measured()), defs)
                     .where(F.col("sub_label").isin(list(sub_labels)))
                     .select("ts", "numeric_id", "patient_id", "value", "sub_label")
-                    .withColumn("day", F.to_date("ts")))
-        merge_distinct(labelled, rows_table, "day")
-        rows = in_partitions(read_table(spark, rows_table, labelled.schema), "day", partitions_of(labelled, "day"))
-        stats = (rows.groupBy("patient_id", "sub_label", F.date_trunc("hour", "ts").alias("hour"), "day")
+                    .withColumn("part", hour_bucket("ts")))
+        merge_distinct(labelled, rows_table, "part")
+        rows = in_partitions(read_table(spark, rows_table, labelled.schema), "part", partitions_of(labelled, "part"))
+        stats = (rows.groupBy("patient_id", "sub_label", F.date_trunc("hour", "ts").alias("hour"), "part")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
                       F.max("value").alias("max_value"),
                       F.avg(F.col("value").cast("double")).alias("mean_value")))
         finish_replacement(spark, stats_table)
-        replace_partitions(stats, stats_table, "day")
+        replace_partitions(stats, stats_table, "part")
 
     run_batches(read_stream(spark, source, "numeric_values", files_per_trigger), f"{target}/_checkpoint", handle)
     schema = _ddl(spark, "patient_id string, sub_label string, hour timestamp, n bigint, "
-                         "min_value float, max_value float, mean_value double, day date")
-    return read_table(spark, stats_table, schema).drop("day")
+                         "min_value float, max_value float, mean_value double, part bigint")
+    return read_table(spark, stats_table, schema).drop("part")
 
 
 # -- patient status ---------------------------------------------------------------------------
