@@ -89,6 +89,28 @@ def test_nearest_match_all_pairs(spark, vectors, monkeypatch, scale, shard):
     assert sorted(tuple(r) for r in got) == sorted(expected)
 
 
+def test_queries_go_only_to_cells_that_can_reach_their_score(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "SHARD", 50)
+    draw = np.random.default_rng(4)
+    centres = 1000 * np.eye(8)
+    points = np.floor(np.repeat(centres, 100, axis=0) + 20 * draw.standard_normal((800, 8)))
+    points[100:400] = points[100]  # many copies share a cell
+    table = spark.createDataFrame([(i, p.tolist(), i % 25 == 0) for i, p in enumerate(points)], "vec_id long, vector array<double>, asks boolean")
+    placed = topk_search.place(table).cache()
+    cells = {r.vec_id: r.cell for r in placed.collect()}
+    assert len(cells) == 800 and len(set(cells.values())) >= 8 and len({cells[i] for i in range(100, 400)}) == 1
+    scores = points @ points.T
+    least = {i: float(np.sort(np.delete(scores[i], i))[-5]) for i in range(0, 800, 25)}
+    queries = spark.createDataFrame([(i, points[i].tolist(), x) for i, x in least.items()], "query_id long, wanted array<double>, least double")
+    sent = {(r.query_id, r.in_cell) for r in topk_search.reachable(queries, placed).collect()}
+    assert all((i, cells[int(j)]) in sent for i, x in least.items() for j in np.flatnonzero(scores[i] >= x) if i != j)
+    assert len(sent) < 0.5 * len(least) * len(set(cells.values()))
+    got = topk_search.nearest(table, F.col("asks"), k=5).collect()
+    expected = [(i, n + 1, j, int(scores[i, j])) for i in least
+                for n, j in enumerate(sorted((j for j in range(800) if j != i), key=lambda j: (-scores[i, j], j))[:5])]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_nearest_with_few_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (5, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in topk_search.nearest(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 5, 2)]
