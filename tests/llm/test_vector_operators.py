@@ -66,6 +66,20 @@ def test_a_dense_group_keeps_its_links(spark):
     assert {r.component_id for r in got if r.vec_id < 500} == {0}
 
 
+def test_near_vectors_share_lists_among_many_pivots(spark):
+    """As many pivots as a hundred million vectors have, and pairs just above the limit."""
+    draw = np.random.default_rng(6)
+    one, other, pivots = (draw.standard_normal((n, 64)) for n in (2000, 2000, 40_000))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.951 * one + math.sqrt(1 - 0.951 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([one, other]))], "class long, embedding array<double>")
+    near = {r["class"]: r.near for r in embedding_dedup.describe(table, [pivots]).collect()}
+    filed, shared = embedding_dedup.FILED, embedding_dedup.SHARED
+    met = sum(bool({*near[i][:filed]} & {*near[i + 2000][:filed]}) and len({*near[i]} & {*near[i + 2000]}) >= shared for i in range(2000))
+    assert met >= 0.95 * 2000
+
+
 def test_near_vectors_without_any(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embedding_dedup.near_vectors(empty).count() == 0

@@ -27,7 +27,7 @@ from vitalspark.operators.graph import pair_components
 from vitalspark.sources.tables import stage
 
 #: Nearest pivots that describe a vector, those it is filed under, and how many two must share.
-DESCRIBED, FILED, SHARED = 8, 4, 3
+DESCRIBED, FILED, SHARED = 12, 4, 3
 #: Pivots for each square root of the number of vectors.
 PIVOTS = 4
 #: Likenesses of vectors and pivots that a task holds at a time.
