@@ -58,6 +58,14 @@ def test_many_batches_give_the_floods_of_the_whole(spark):
     assert_same_rows(found, expected)
 
 
+def test_files_that_wait_together_are_read_at_once(spark):
+    inbox, target = tempfile.mkdtemp(prefix="inbox-"), os.path.join(tempfile.mkdtemp(prefix="floods-"), "job")
+    for i, at in enumerate([0, 4, 9.5]):
+        arrive(spark, [(at, f"a{i}", "p")], inbox, str(i))
+    assert minutes(floods.alarm_floods_stream(spark, f"{inbox}/*.parquet", target)) == [("p", 0, 9.5, 9.5, 3)]
+    assert [f for f in os.listdir(f"{target}/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_floods_match_the_reference_sql(spark, folder):
     path = data_dir(folder)

@@ -1,8 +1,10 @@
 """Streaming jobs: results kept current from exports arriving as files.
 
-Every job reads a file stream under the declared schema (files are taken in arrival order,
-``maxFilesPerTrigger`` at a time), keeps its progress in a checkpoint under the shared
-checkpoint folder, and can be stopped and restarted at any point:
+Every job reads a file stream under the declared schema, keeps its progress in a checkpoint
+under the shared checkpoint folder, and can be stopped and restarted at any point. All files
+that have arrived since the last micro-batch are taken together: files of one export mostly
+cover the same hours, and merging them one by one would rewrite those hours once for each file.
+``files_per_trigger`` sets a limit where results must appear while a backlog is worked off.
 
 * Keyed results (wide vitals, patient status, alarm episodes, curated loads, hourly
   statistics) are written by ``foreachBatch`` through the partition-level merges of
@@ -40,11 +42,13 @@ from vitalspark.sources.warehouse import conform
 STATUS_BUCKETS = 64
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of one export table under its declared schema, oldest files first."""
-    return (spark.readStream.schema(TABLE_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of one export table under its declared schema: everything that has arrived in
+    one micro-batch, or the oldest ``files_per_trigger`` files first."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
