@@ -72,3 +72,24 @@ def test_restart_after_new_files_gives_the_batch_answer(spark, table, run, sql,
     assert_same_rows(result, expected, floats)
     again = run(spark, inbox, target)
     assert_same_rows(again, expected, floats)
+
+
+@pytest.mark.parametrize("table,run,sql,floats", CASES[2:3],
+                         ids=["ingest", "wide", "hourly", "status", "episodes", "wave_samples"][2:3])
+def test_files_that_wait_together_are_merged_once(spark, table, run, sql, floats):
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    target = os.path.join(tempfile.mkdtemp(prefix="stream-"), "job")
+    _arrive(_split_export(spark, table), inbox)
+    assert_same_rows(run(spark, inbox, target), duck(data_dir(SOURCE)).execute(sql).df(), floats)
+    assert [f for f in os.listdir(f"{target}/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_a_limit_of_files_gives_smaller_batches_and_the_same_rows(spark):
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    target = os.path.join(tempfile.mkdtemp(prefix="stream-"), "job")
+    _arrive(_split_export(spark, "numeric_values"), inbox)
+    found = jobs.hourly_vitals_stream(spark, inbox, os.path.join(data_dir(SOURCE), "numeric_defs.parquet"), target,
+                                      files_per_trigger=1)
+    expected = duck(data_dir(SOURCE)).execute(jobs.STREAM_HOURLY_VITALS_SQL).df()
+    assert_same_rows(found, expected, ("min_value", "max_value", "mean_value"))
+    assert len([f for f in os.listdir(f"{target}/_checkpoint/commits") if f.isdigit()]) == 3

@@ -110,7 +110,7 @@ def _ddl(spark: SparkSession, ddl: str):
 # -- hourly heart rate and saturation ---------------------------------------------------------
 
 def hourly_vitals_stream(spark: SparkSession, source: str, defs_path: str, target: str,
-                         sub_labels: tuple[str, ...] = ("HR", "SpO2"), files_per_trigger: int = 1) -> DataFrame:
+                         sub_labels: tuple[str, ...] = ("HR", "SpO2"), files_per_trigger: int | None = None) -> DataFrame:
     """Hourly n, min, max and mean per patient and sub-label, counting exact repeats once.
 
     Distinct labelled rows are kept in a table with a partition for each hour; each batch merges into
