@@ -85,7 +85,7 @@ def ingest_numerics_stream(spark: SparkSession, source: str, defs_path: str, tar
 # -- wide vital signs -------------------------------------------------------------------------
 
 def wide_numerics_stream(spark: SparkSession, source: str, defs_path: str, target: str,
-                         sub_labels: list[str] = WIDE_SUB_LABELS, files_per_trigger: int = 1) -> DataFrame:
+                         sub_labels: list[str] = WIDE_SUB_LABELS, files_per_trigger: int | None = None) -> DataFrame:
     """Wide vitals (one row per instant and patient) kept current; each column keeps the
     greatest value seen for its key, so late and replayed rows are both harmless."""
     defs = _static(spark, defs_path, "numeric_defs")
