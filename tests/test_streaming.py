@@ -74,8 +74,8 @@ def test_restart_after_new_files_gives_the_batch_answer(spark, table, run, sql,
     assert_same_rows(again, expected, floats)
 
 
-@pytest.mark.parametrize("table,run,sql,floats", CASES[:3],
-                         ids=["ingest", "wide", "hourly", "status", "episodes", "wave_samples"][:3])
+@pytest.mark.parametrize("table,run,sql,floats", CASES[:5],
+                         ids=["ingest", "wide", "hourly", "status", "episodes", "wave_samples"][:5])
 def test_files_that_wait_together_are_merged_once(spark, table, run, sql, floats):
     inbox = tempfile.mkdtemp(prefix="inbox-")
     target = os.path.join(tempfile.mkdtemp(prefix="stream-"), "job")

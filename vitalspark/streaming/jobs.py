@@ -152,7 +152,7 @@ def _latest(rows: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"), *[F.max(c).alias(c) for c in _STATUS_COLUMNS])
 
 
-def patient_status_stream(spark: SparkSession, source: str, target: str, files_per_trigger: int = 1) -> DataFrame:
+def patient_status_stream(spark: SparkSession, source: str, target: str, files_per_trigger: int | None = None) -> DataFrame:
     """Current bed, unit, admission state and gender of every patient from the status log.
 
     The state table holds, per patient, the latest (instant, value) of each column; merging
@@ -183,7 +183,7 @@ def patient_status_stream(spark: SparkSession, source: str, target: str, files_p
 # -- alarm episodes ---------------------------------------------------------------------------
 
 def alert_episodes_stream(spark: SparkSession, source: str, codes_path: str, target: str,
-                          files_per_trigger: int = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Alarm episodes merged batch by batch (late rows widen their episode), then enriched
     from the lookup when read."""
     table = f"{target}/table"
