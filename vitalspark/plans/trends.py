@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_between
 from vitalspark.operators.definitions import wave_definitions_at_latest_stamp
-from vitalspark.operators.sequences import BUCKET, with_neighbors
+from vitalspark.operators.sequences import BUCKET, tasks_for, with_neighbors
 from vitalspark.operators.waves import unfold_chunks
 from vitalspark.plans.vitals import LABELLED_CTE, instant_readings, labelled_numerics
 from vitalspark.plans.waves import DECODED_CTES, SAMPLE_VALUE
@@ -106,7 +106,7 @@ def vitals_minute_grid(spark: SparkSession, data_dir: str, carry_minutes: int =
         "patient_id", "sub_label", F.struct("ts", "value").alias("_r"), first.alias("_first"))
     placed = (readings.withColumn(BUCKET, F.explode(F.sequence(
         F.floor(F.col("_first") / per_hour), F.floor((F.col("_first") + carry_minutes - 1) / per_hour))))
-        .repartition("patient_id", BUCKET))
+        .repartition(*tasks_for(readings, wh.numeric_values.count()), "patient_id", BUCKET))
     latest = placed.groupBy("patient_id", BUCKET, "_first").agg(
         *[F.max(F.when(F.col("sub_label") == s, F.col("_r"))).alias(s) for s in GRID_SIGNALS])
     reached = latest.withColumn("_minute", F.explode(F.sequence(
