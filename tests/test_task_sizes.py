@@ -6,11 +6,12 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from vitalspark.operators import sequences
-from vitalspark.plans import trends
+from vitalspark.plans import models, trends
 
 
 @pytest.mark.parametrize("query,rows,floats", [
     (trends.vitals_minute_grid, 500, ()),
+    (models.custom_sliced, 500, ("mean_value",)),
 ])
 def test_groups_are_spread_by_the_size_of_the_input(spark, monkeypatch, capsys, query, rows, floats):
     expected = query(spark, data_dir("sf0.01")).toPandas()

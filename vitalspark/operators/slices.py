@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.time import Instant, in_window, micros, slice_index, to_instant
+from vitalspark.operators.sequences import tasks_for
 
 
 def apply_per_slice(df: DataFrame, begin: Instant, end: Instant, interval: dt.timedelta,
@@ -34,4 +35,5 @@ def apply_per_slice(df: DataFrame, begin: Instant, end: Instant, interval: dt.ti
     hi = F.timestamp_micros(F.least(F.lit(start_us) + (idx + 1) * F.lit(width), F.lit(end_us)))
     sliced = (df.where(in_window("ts", begin, end))
               .withColumn("slice_begin", lo).withColumn("slice_end", hi))
-    return sliced.groupBy("slice_begin", *by).applyInPandas(fn, schema)
+    spread = sliced.repartition(*tasks_for(sliced, df.count()), "slice_begin", *by)
+    return spread.groupBy("slice_begin", *by).applyInPandas(fn, schema)
