@@ -6,7 +6,16 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from vitalspark.operators import sequences
-from vitalspark.plans import models, trends
+from vitalspark.plans import models, records, trends
+
+
+def test_the_event_table_is_sorted_in_more_tasks(spark, monkeypatch):
+    expected = records.clinical_events(spark, data_dir("sf0.01")).toPandas()
+    monkeypatch.setattr(sequences, "TASK_ROWS", 500)
+    found = records.clinical_events(spark, data_dir("sf0.01"))
+    writers = {f.rsplit("/", 1)[1].split("-")[1] for f in found.inputFiles()}
+    assert len(writers) > 8  # the session's number of shuffle partitions
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("query,rows,floats", [
