@@ -19,6 +19,7 @@ def test_the_event_table_is_sorted_in_more_tasks(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("query,rows,floats", [
+    (models.beat_detection_heart_rate, 1000, ("hr_ecg", "hr_monitor")),
     (trends.vitals_minute_grid, 500, ()),
     (models.custom_sliced, 500, ("mean_value",)),
 ])

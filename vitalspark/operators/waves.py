@@ -48,18 +48,24 @@ def unfold_chunks(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def count_samples(chunks: DataFrame) -> int:
+    """How many samples :func:`unfold_chunks` makes of ``chunks``, from the payloads' lengths alone."""
+    return chunks.agg(F.sum(F.floor(F.octet_length("samples") / 2))).first()[0] or 0
+
+
 def resolve_overlaps(samples: DataFrame, keys: list[str] | None = None,
-                     sequence_keys: list[str] | None = None) -> DataFrame:
+                     sequence_keys: list[str] | None = None, rows: int = 0) -> DataFrame:
     """One value per (patient, channel, instant): the greatest of overlapping samples.
 
     With ``sequence_keys`` the samples are hash-partitioned by those keys and the hour first
     (the layout of :mod:`vitalspark.operators.sequences`), and resolved within it, so a
-    sequence operator that follows needs no second shuffle of the samples.
+    sequence operator that follows needs no second shuffle of the samples; ``rows`` is then
+    their number (:func:`count_samples`), by which they are spread over tasks.
     """
     keys = keys or ["patient_id", "label", "ts"]
     if sequence_keys is None:
         return samples.groupBy(*keys).agg(F.max("value").alias("value"))
-    parted = partition_for_sequences(samples, sequence_keys, "ts")
+    parted = partition_for_sequences(samples, sequence_keys, "ts", rows)
     return parted.groupBy(GROUP, BUCKET, *keys).agg(F.max("value").alias("value"))
 
 
