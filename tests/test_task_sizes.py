@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from vitalspark.operators import sequences
-from vitalspark.plans import models, records, trends
+from vitalspark.plans import heart_rhythm, models, records, trends
 
 
 def test_the_event_table_is_sorted_in_more_tasks(spark, monkeypatch):
@@ -20,6 +20,7 @@ def test_the_event_table_is_sorted_in_more_tasks(spark, monkeypatch):
 
 @pytest.mark.parametrize("query,rows,floats", [
     (models.beat_detection_heart_rate, 1000, ("hr_ecg", "hr_monitor")),
+    (heart_rhythm.heart_rate_variability, 1000, ("mean_ms", "sdnn_ms", "rmssd_ms", "pnn50", "observed")),
     (trends.vitals_minute_grid, 500, ()),
     (models.custom_sliced, 500, ("mean_value",)),
 ])
