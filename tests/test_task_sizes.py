@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from vitalspark.operators import sequences
-from vitalspark.plans import heart_rhythm, models, records, trends
+from vitalspark.plans import heart_rhythm, models, records, trends, waves
 
 
 def test_the_event_table_is_sorted_in_more_tasks(spark, monkeypatch):
@@ -31,3 +31,12 @@ def test_groups_are_spread_by_the_size_of_the_input(spark, monkeypatch, capsys,
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(found, expected, floats)
+
+
+def test_samples_are_spread_before_flat_stretches_are_sought(spark, monkeypatch, capsys):
+    expected = waves.wave_flatlines(spark, data_dir("sf0.1")).toPandas()
+    monkeypatch.setattr(sequences, "TASK_ROWS", 2000)
+    found = waves.wave_flatlines(spark, data_dir("sf0.1"))
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(found, expected)

@@ -26,7 +26,7 @@ from vitalspark.operators.sequences import (
     union_length,
     with_neighbors,
 )
-from vitalspark.operators.waves import CALIBRATION, align_channels, resolve_overlaps, unfold_chunks
+from vitalspark.operators.waves import CALIBRATION, align_channels, count_samples, resolve_overlaps, unfold_chunks
 from vitalspark.plans.common import DEFAULT_BEGIN, DEFAULT_END, WIDE_CHANNELS, member_of
 from vitalspark.sources.warehouse import Warehouse, open_warehouse
 
@@ -198,8 +198,8 @@ def wave_flatlines(spark: SparkSession, data_dir: str, begin: Instant = DEFAULT_
     """Stretches where a channel stays at one value for ``min_seconds`` or more, with no two
     neighbouring samples more than ``max_gap_ms`` apart."""
     keys = ["patient_id", "label"]
-    resolved = resolve_overlaps(read_wave_samples(open_warehouse(spark, data_dir), begin, end),
-                                sequence_keys=keys)
+    chunks = read_wave_chunks(open_warehouse(spark, data_dir), begin, end)
+    resolved = resolve_overlaps(unfold_chunks(chunks), sequence_keys=keys, rows=count_samples(chunks))
     seq = with_neighbors(resolved, keys, "ts", ["value"])
     starts = (F.col("prev_ts").isNull() | (F.col("value") != F.col("prev_value"))
               | (F.unix_micros("ts") - F.unix_micros("prev_ts") > max_gap_ms * 1000))
