@@ -6,8 +6,10 @@ import math
 import os
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -393,6 +395,24 @@ def test_language_model_learns_from_all_parts_of_all_texts(spark):
     assert chances.sum() > -0.5 * sum(map(len, late))
 
 
+def test_language_model_learns_from_every_window():
+    from vitalspark.llm import attention
+
+    draw = np.random.default_rng(4)
+    texts = [np.append(draw.integers(0, 62, n), 63) for n in (5000, 0, 3, 900)]
+    shared = SimpleNamespace(value=(attention.Attention.fresh(), np.arange(64)))
+
+    def learned(texts):
+        [found] = lm_score._go_on(shared)(iter([pa.record_batch({"ids": [t.astype("<u4").tobytes() for t in texts]})]))
+        return found["n"][0].as_py(), found["weights"][0].as_py()
+
+    n, weights = learned(texts)
+    assert n == len(attention.windows(texts, 63)[0])
+    for i, text in enumerate(texts[1:], 1):
+        assert learned([*texts[:i], np.append(5, text), *texts[i + 1:]])[1] != weights
+    assert learned([texts[2]])[0] == 1
+
+
 def test_attention_gradient():
     from vitalspark.llm import attention
 

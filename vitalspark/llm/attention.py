@@ -9,13 +9,15 @@ adds its own scores, so the model starts from class bigrams and learns what the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 #: Classes, attention width, window and newly scored positions at its end.
 CLASSES, WIDTH, WINDOW, FRESH = 64, 16, 32, 16
-_MASKED = np.float32(-1e9)
+#: How far each position of a window lies before each of the newly scored ones.
+_BACK = np.arange(WINDOW - FRESH, WINDOW)[:, None] - np.arange(WINDOW)
 #: Distances at which the neighbours of an id are counted together, and the ids told apart there.
 VIEWS, FEATURES = ((1,), (-1,), (4, 7, 11, -4, -7, -11)), 192
 
@@ -115,60 +117,93 @@ class Attention:
         return Attention({n: (draw.standard_normal(s) * (0.3 if len(s) > 1 and n != "current" else 0)).astype(np.float32)
                           for n, s in shapes.items()})
 
+    def with_parameters(self, flat: np.ndarray) -> Attention:
+        """A model of the same shape whose parameters are those of one row."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        return Attention({n: part.reshape(w.shape) for (n, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]))})
+
     def _read(self, seen: np.ndarray):
-        w, padding = self.weights, len(self.weights["key"]) - 1
+        """Scores of the next class at the last ``FRESH`` positions, a row for each, and what they are made of.
+
+        How well a key fits a query depends on their two classes and the distance alone, so it is looked up."""
+        w, n = self.weights, len(self.weights["key"])
+        fit = np.exp(np.minimum(w["query"] @ w["key"].T, 40))
+        fit[:, -1] = 0
+        near = np.where(_BACK >= 0, np.exp(np.minimum(w["distance"][np.maximum(_BACK, 0)], 40)), 0).astype(fit.dtype)
         now = seen[:, -FRESH:]
-        back = (np.arange(WINDOW - FRESH, WINDOW)[:, None] - np.arange(WINDOW)[None, :])
-        bias = np.where(back >= 0, w["distance"][np.maximum(back, 0)], _MASKED)
-        q, k, v = w["query"][now], w["key"][seen], w["value"][seen]
-        weight = q @ k.transpose(0, 2, 1)
-        weight += bias
-        weight += np.where(seen == padding, _MASKED, np.float32(0))[:, None, :]
-        np.minimum(weight, 60, out=weight)
-        np.exp(weight, out=weight)
-        weight /= weight.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        mixed = weight @ v
+        pair = (now * n)[:, :, None] + seen[:, None, :]
+        weight = fit.ravel().take(pair)
+        weight *= near
+        value = np.concatenate([w["value"], np.ones_like(w["value"][:, :1])], axis=1)[seen]
+        mixed = (weight @ value).reshape(-1, value.shape[2])
+        total = mixed[:, -1:] + np.float32(1e-30)
+        mixed = mixed[:, :-1] / total
         scores = mixed @ w["out"]
-        scores += w["current"][now]
-        return now, back, q, k, v, weight, mixed, scores
+        scores += w["current"][now.ravel()]
+        return now, pair, value[:, :, :-1], weight, total, mixed, scores
 
     def log_chances(self, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Natural log probability of each following class; 0 beyond the text."""
         out = np.zeros(following.shape, np.float32)
-        for part in range(0, len(seen), 256):
-            scores = self._read(seen[part:part + 256])[-1]
-            wanted = following[part:part + 256]
-            chosen = np.take_along_axis(scores, np.maximum(wanted, 0)[..., None], 2)[..., 0]
+        for part in range(0, len(seen), 128):
+            scores = self._read(seen[part:part + 128])[-1]
+            wanted = following[part:part + 128].ravel()
+            chosen = scores[np.arange(len(wanted)), np.maximum(wanted, 0)]
             np.exp(scores, out=scores)
-            out[part:part + 256] = np.where(wanted >= 0, chosen - np.log(scores.sum(axis=2)), 0)
+            total = scores @ np.ones(scores.shape[1], scores.dtype)
+            out[part:part + 128] = np.where(wanted >= 0, chosen - np.log(total), 0).reshape(-1, FRESH)
         return out
 
     def gradients(self, seen: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over the predicted classes and its gradient by every parameter."""
-        w = self.weights
-        now, back, q, k, v, weight, mixed, scores = self._read(seen)
-        valid = following >= 0
-        chance = np.exp(scores - scores.max(axis=2, keepdims=True))
-        chance /= chance.sum(axis=2, keepdims=True)
-        target = np.maximum(following, 0)[..., None]
-        loss = -np.log(np.take_along_axis(chance, target, 2)[..., 0] + 1e-30)[valid].mean()
-        d = chance
-        np.put_along_axis(d, target, np.take_along_axis(d, target, 2) - 1, 2)
-        d *= (valid / valid.sum())[..., None].astype(np.float32)
-        d_mixed = d @ w["out"].T
-        d_weight = d_mixed @ v.transpose(0, 2, 1)
-        d_weight = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
-
-        def by_class(classes: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-            one = (classes.ravel()[None, :] == np.arange(n)[:, None]).astype(np.float32)
-            return one @ values.reshape(classes.size, -1)
-
-        n = len(w["key"])
+        w, n = self.weights, len(self.weights["key"])
+        now, pair, value, weight, total, mixed, scores = self._read(seen)
+        wanted = following.ravel()
+        share = ((wanted >= 0) / (wanted >= 0).sum()).astype(scores.dtype)
+        at = np.arange(len(wanted)), np.maximum(wanted, 0)
+        chosen = scores[at]
+        d = np.exp(scores, out=scores)
+        chances = d @ np.ones(d.shape[1], d.dtype)
+        loss = ((np.log(chances) - chosen) * share).sum()
+        d *= (share / chances)[:, None]
+        d[at] -= share
+        flat = d @ w["out"].T
+        d_mixed = flat.reshape(*now.shape, -1)
+        weight /= total.reshape(*now.shape, 1)
+        d_weight = d_mixed @ value.transpose(0, 2, 1)
+        d_weight -= ((flat * mixed) @ np.ones(mixed.shape[1], d.dtype)).reshape(*now.shape, 1)
+        d_weight *= weight
+        d_fit = np.bincount(pair.ravel(), d_weight.ravel(), n * n).reshape(n, n).astype(d.dtype)
+
+        def by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
+            order = np.argsort(classes.ravel().astype(np.int16), kind="stable")
+            found, first = np.unique(classes.ravel()[order], return_index=True)
+            out = np.zeros((n, values.shape[1]), values.dtype)
+            out[found] = np.add.reduceat(values[order], first, axis=0)
+            return out
+
         return float(loss), {
-            "out": mixed.reshape(-1, mixed.shape[2]).T @ d.reshape(-1, d.shape[2]), "current": by_class(now, d, n),
-            "query": by_class(now, d_weight @ k, n), "key": by_class(seen, d_weight.transpose(0, 2, 1) @ q, n),
-            "value": by_class(seen, weight.transpose(0, 2, 1) @ d_mixed, n),
-            "distance": np.bincount(np.maximum(back, 0).ravel(), (d_weight.sum(axis=0) * (back >= 0)).ravel(), WINDOW)}
+            "out": mixed.T @ d, "current": by_class(now, d), "query": d_fit @ w["key"], "key": d_fit.T @ w["query"],
+            "value": by_class(seen, (weight.transpose(0, 2, 1) @ d_mixed).reshape(seen.size, -1)),
+            "distance": np.bincount(np.maximum(_BACK, 0).ravel(), (d_weight.sum(axis=0) * (_BACK >= 0)).ravel(), WINDOW)}
+
+
+class _Adam:
+    """Changes a copy of a model step by step against its gradients. ``flat`` holds all its parameters in one row."""
+
+    def __init__(self, model: Attention):
+        self.steps, self.flat = 0, np.concatenate([w.ravel() for w in model.weights.values()]).astype(np.float32)
+        self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
+        self.model = model.with_parameters(self.flat)
+
+    def step(self, seen: np.ndarray, following: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        slopes = self.model.gradients(seen, following)[1]
+        slope = np.concatenate([slopes[n].ravel() for n in self.model.weights]).astype(np.float32)
+        self.first += np.float32(0.1) * (slope - self.first)
+        self.second += np.float32(0.01) * (slope * slope - self.second)
+        pace = np.float32(rate / (1 - 0.9 ** self.steps))
+        self.flat -= pace * self.first / (np.sqrt(self.second / np.float32(1 - 0.99 ** self.steps)) + np.float32(1e-8))
 
 
 def train(texts: list[np.ndarray], classes: int = CLASSES) -> Attention:
@@ -181,16 +216,25 @@ def fit(model: Attention, seen: np.ndarray, following: np.ndarray, steps: int =
     """Go on fitting a model to windows with Adam."""
     if not len(seen):
         return model
-    draw = np.random.default_rng(seed)
-    first = {n: np.zeros_like(x) for n, x in model.weights.items()}
-    second = {n: np.zeros_like(x) for n, x in model.weights.items()}
+    draw, adam = np.random.default_rng(seed), _Adam(model)
     for step in range(1, steps + 1):
         rows = draw.integers(0, len(seen), batch)
-        _, slopes = model.gradients(seen[rows], following[rows])
-        pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for n, slope in slopes.items():
-            first[n] = 0.9 * first[n] + 0.1 * slope
-            second[n] = 0.99 * second[n] + 0.01 * slope ** 2
-            change = first[n] / (1 - 0.9 ** step) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)
-            model.weights[n] = (model.weights[n] - pace * change).astype(np.float32)
-    return model
+        adam.step(seen[rows], following[rows], rate * min(1.0, 2 * (1 - step / (steps + 1))))
+    return adam.model
+
+
+def fit_all(model: Attention, parts: Iterable[tuple[np.ndarray, np.ndarray]], batch: int = 192, rate: float = 0.003,
+            seed: int = 5) -> tuple[int, np.ndarray]:
+    """Go on fitting a copy of a model to every window of ``parts`` (read and following classes), once each.
+
+    Returns the number of windows and the sum over them of all parameters, in one row, as they were
+    after the window's step. Only one part is held at a time."""
+    draw, adam = np.random.default_rng(seed), _Adam(model)
+    n, total = 0, np.zeros(len(adam.flat))
+    for seen, following in parts:
+        order = draw.permutation(len(seen))
+        for rows in (order[a:a + batch] for a in range(0, len(order), batch)):
+            adam.step(seen[rows], following[rows], rate)
+            n += len(rows)
+            total += len(rows) * adam.flat
+    return n, total

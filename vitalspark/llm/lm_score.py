@@ -5,8 +5,9 @@ corpus - there can only be a bounded number of these - are looked up in a broadc
 the texts are read; all other words are joined to their counts. The language model's subwords
 follow the corpus's subword counts within their class; the classes and the model's first scores
 come from neighbour and class pair counts over all learning texts. Its other parameters are fitted
-on windows from anywhere in the texts: first on a fixed number, then in every task on a fixed share
-of its windows, and the tasks' parameters are averaged.
+to every window of all learning texts: every task goes on from the same starting point with its own
+texts, and the parameters met on the way are averaged over all windows. Only the starting point comes
+from a fixed number of windows, drawn from anywhere in the texts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from vitalspark.sources.tables import stage
 
 #: Words that make up at least one in so many of all words are broadcast: never more than this.
 FREQUENT = 1 << 20
-#: The model starts from about so many windows, then learns from one in so many of all.
-START_WINDOWS, ONE_IN = 1 << 16, 64
+#: The model's starting point is fitted to about so many windows, before it learns from all.
+START_WINDOWS = 1 << 16
 #: Subwords scored together; a longer text is read in parts of this length.
 TOGETHER = 1 << 20
 
@@ -113,14 +114,21 @@ def _count_neighbours(tables):
     return run
 
 
+def _windows(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for texts in _together(batches):
+        yield attention.windows([classes[t] for t in texts], classes[-1])[:2]
+
+
 def _count_pairs(classes, share: float):
     """Texts to counts of class pairs, and to a ``share`` of their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
         pairs = np.zeros((attention.CLASSES + 1) * attention.CLASSES, np.int64)
-        for seen, following, drawn in _windows(batches, classes.value, share):
+        for seen, following in _windows(batches, classes.value):
             valid = following >= 0
             pair = seen[:, -attention.FRESH:][valid] * attention.CLASSES + following[valid]
             pairs += np.bincount(pair, minlength=len(pairs))
+            drawn = draw.random(len(seen)) < share
             rows = np.concatenate([seen[drawn], following[drawn]], axis=1).astype(np.int8)
             none = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays([none, none, pa.array([r.tobytes() for r in rows], pa.binary())], ["cell", "n", "window"])
@@ -130,25 +138,13 @@ def _count_pairs(classes, share: float):
     return run
 
 
-def _windows(batches: Iterator[pa.RecordBatch], classes: np.ndarray, share: float):
-    draw = np.random.default_rng(TaskContext.get().partitionId())
-    for texts in _together(batches):
-        seen, following, _ = attention.windows([classes[t] for t in texts], classes[-1])
-        yield seen, following, draw.random(len(seen)) < share
-
-
 def _go_on(shared):
-    """Texts to the parameters of the model after it has learned from a share of their windows."""
+    """Texts to the sum of the model's parameters while it learns from every one of their windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, classes = shared.value
-        drawn = [(seen[at].astype(np.int8), following[at].astype(np.int8))
-                 for seen, following, at in _windows(batches, classes, 1 / ONE_IN)]
-        n = sum(len(seen) for seen, _ in drawn)
-        if n >= 96:
-            seen, following = (np.concatenate(x).astype(np.int64) for x in zip(*drawn))
-            model = attention.fit(attention.Attention(dict(model.weights)), seen, following, steps=n // 96, rate=0.003)
-            flat = np.concatenate([w.ravel() for w in model.weights.values()]).astype("<f4")
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat.tobytes()], pa.binary())], ["n", "weights"])
+        n, weights = attention.fit_all(model, _windows(batches, classes))
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.astype("<f8").tobytes()], pa.binary())], ["n", "weights"])
 
     return run
 
@@ -177,14 +173,12 @@ def learn(texts: DataFrame, counts: np.ndarray) -> tuple[attention.Attention, np
     rows = rows.reshape(-1, attention.WINDOW + attention.FRESH)
     model = attention.fit(model, rows[:, :attention.WINDOW], rows[:, attention.WINDOW:])
 
-    total, mean = 0, 0.0
+    total, summed = 0, 0.0
     for part in texts.mapInArrow(_go_on(context.broadcast((model, classes))), "n long, weights binary").toArrow().to_pylist():
         total += part["n"]
-        mean = mean + part["n"] * np.frombuffer(part["weights"], "<f4").astype(np.float64)
+        summed = summed + np.frombuffer(part["weights"], "<f8")
     if total:
-        ends = np.cumsum([w.size for w in model.weights.values()])
-        model = attention.Attention({n: x.reshape(w.shape).astype(np.float32) for (n, w), x
-                                     in zip(model.weights.items(), np.split(mean / total, ends[:-1]))})
+        model = model.with_parameters((summed / total).astype(np.float32))
     return model, classes
 
 
