@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from vitalspark.operators import sequences
@@ -40,3 +42,14 @@ def test_samples_are_spread_before_flat_stretches_are_sought(spark, monkeypatch,
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(found, expected)
+
+
+def test_beats_are_sought_in_short_stretches_and_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 4000)
+    resolve, dealt = models.resolve_overlaps, []
+    monkeypatch.setattr(models, "resolve_overlaps", lambda *a, **k: dealt.append(resolve(*a, **k)) or dealt[-1])
+    heart_rhythm.heart_rate_variability(spark, data_dir("sf0.1"))
+    samples = dealt[0]
+    groups = samples.groupBy(sequences.GROUP, sequences.BUCKET).agg((F.max("ts") - F.min("ts")).alias("span")).toPandas()
+    assert groups["span"].max() < pd.Timedelta(minutes=5)
+    assert samples.rdd.getNumPartitions() > samples.count() / 1100  # a sample has the room of four rows

@@ -6,7 +6,7 @@ only step that multiplies rows (one per sample), and it runs in built-in express
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.waves import (
@@ -54,10 +54,10 @@ def count_samples(chunks: DataFrame) -> int:
 
 
 def resolve_overlaps(samples: DataFrame, keys: list[str] | None = None,
-                     sequence_keys: list[str] | None = None, rows: int = 0) -> DataFrame:
+                     sequence_keys: list[str] | None = None, rows: int = 0, bucket: Column | None = None) -> DataFrame:
     """One value per (patient, channel, instant): the greatest of overlapping samples.
 
-    With ``sequence_keys`` the samples are hash-partitioned by those keys and the hour first
+    With ``sequence_keys`` the samples are hash-partitioned by those keys and the hour (or ``bucket``) first
     (the layout of :mod:`vitalspark.operators.sequences`), and resolved within it, so a
     sequence operator that follows needs no second shuffle of the samples; ``rows`` is then
     their number (:func:`count_samples`), by which they are spread over tasks.
@@ -65,7 +65,7 @@ def resolve_overlaps(samples: DataFrame, keys: list[str] | None = None,
     keys = keys or ["patient_id", "label", "ts"]
     if sequence_keys is None:
         return samples.groupBy(*keys).agg(F.max("value").alias("value"))
-    parted = partition_for_sequences(samples, sequence_keys, "ts", rows)
+    parted = partition_for_sequences(samples, sequence_keys, "ts", rows, bucket)
     return parted.groupBy(GROUP, BUCKET, *keys).agg(F.max("value").alias("value"))
 
 
