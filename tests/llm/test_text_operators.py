@@ -413,6 +413,45 @@ def test_language_model_learns_from_every_window():
     assert learned([texts[2]])[0] == 1
 
 
+def test_attention_uses_its_working_memory_again():
+    """Steps of the fit take little new memory beside what they keep: new pages would cost more time than the sums."""
+    import tracemalloc
+
+    from vitalspark.llm import attention
+
+    seen, following, _ = attention.windows([np.random.default_rng(2).integers(0, 62, 192 * 16)], 63)
+    adam = attention._Adam(attention.Attention.fresh())
+    tracemalloc.start()
+    try:
+        adam.step(seen, following, 0.003)
+        tracemalloc.reset_peak()
+        kept = tracemalloc.get_traced_memory()[0]
+        adam.step(seen, following, 0.003)
+        assert tracemalloc.get_traced_memory()[1] - kept < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_equal_words_are_encoded_once(monkeypatch):
+    """Made-up texts, some of them with white space that subwords can reach across."""
+    encode, given = packing.encoder(packing.default_ranks_file()), []
+    monkeypatch.setattr(lm_score, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    monkeypatch.setattr(lm_score, "encoder", lambda _: SimpleNamespace(
+        n_vocab=encode.n_vocab, decode_single_token_bytes=encode.decode_single_token_bytes,
+        encode_ordinary=lambda text: given.append(text) or encode.encode_ordinary(text),
+        encode_to_numpy=lambda text, **more: given.append(text) or encode.encode_to_numpy(text, **more)))
+    known = np.zeros(0, np.int64)
+    plain = ["It's  THE\tvery same text, \u6f22\u5b57 <|endoftext|>\n" * 200, None, "", " \n", "the the it's"]
+    for texts in (plain, [*plain, "a\u00a0 \u00a0 \u3000b", "\u2003 c"]):
+        given.clear()
+        batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "learns": [True] * len(texts)})
+        [found] = lm_score._read(packing.default_ranks_file(), SimpleNamespace(value=(known, known)))(iter([batch]))
+        for text, ids in zip(texts, found["ids"].to_pylist()):
+            words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+            assert np.frombuffer(ids, "<u4").tolist() == [*encode.encode_ordinary(" " + " ".join(words)), encode.n_vocab]
+        assert texts is not plain or sum(map(len, given)) < 100
+
+
 def test_attention_gradient():
     from vitalspark.llm import attention
 

@@ -9,6 +9,7 @@ adds its own scores, so the model starts from class bigrams and learns what the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -102,6 +103,28 @@ def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
             following[start[:, None] + np.arange(WINDOW - FRESH, WINDOW)], text)
 
 
+class _Room:
+    """Working arrays by name that are used again at every step: new memory for them would take longer
+    than much of what is done in it. An array holds until its name is asked for again."""
+
+    def __init__(self):
+        self.held: dict[str, np.ndarray] = {}
+
+    def __call__(self, name: str, shape: tuple[int, ...], kind: np.dtype | type) -> np.ndarray:
+        size = math.prod(shape) * np.dtype(kind).itemsize
+        if name not in self.held or self.held[name].size < size:
+            self.held[name] = np.empty(size, np.uint8)
+        return self.held[name][:size].view(kind).reshape(shape)
+
+    def rows(self, name: str, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """``table[at]``"""
+        return table.take(at, axis=0, out=self(name, (*at.shape, *table.shape[1:]), table.dtype), mode="clip")
+
+    def product(self, name: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``a @ b``"""
+        return np.matmul(a, b, out=self(name, (*a.shape[:-1], b.shape[-1]), a.dtype))
+
+
 @dataclass
 class Attention:
     """Parameters by name: ``query``, ``key``, ``value`` (a row per class), ``distance``, ``out``
@@ -122,7 +145,7 @@ class Attention:
         ends = np.cumsum([w.size for w in self.weights.values()])
         return Attention({n: part.reshape(w.shape) for (n, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]))})
 
-    def _read(self, seen: np.ndarray):
+    def _read(self, seen: np.ndarray, room: _Room):
         """Scores of the next class at the last ``FRESH`` positions, a row for each, and what they are made of.
 
         How well a key fits a query depends on their two classes and the distance alone, so it is looked up."""
@@ -131,22 +154,22 @@ class Attention:
         fit[:, -1] = 0
         near = np.where(_BACK >= 0, np.exp(np.minimum(w["distance"][np.maximum(_BACK, 0)], 40)), 0).astype(fit.dtype)
         now = seen[:, -FRESH:]
-        pair = (now * n)[:, :, None] + seen[:, None, :]
-        weight = fit.ravel().take(pair)
+        pair = np.add((now * n)[:, :, None], seen[:, None, :], out=room("pair", (*now.shape, WINDOW), np.int64))
+        weight = room.rows("weight", fit.ravel(), pair)
         weight *= near
-        value = np.concatenate([w["value"], np.ones_like(w["value"][:, :1])], axis=1)[seen]
-        mixed = (weight @ value).reshape(-1, value.shape[2])
+        value = room.rows("value", np.concatenate([w["value"], np.ones_like(w["value"][:, :1])], axis=1), seen)
+        mixed = room.product("mixed", weight, value).reshape(-1, value.shape[2])
         total = mixed[:, -1:] + np.float32(1e-30)
         mixed = mixed[:, :-1] / total
-        scores = mixed @ w["out"]
-        scores += w["current"][now.ravel()]
+        scores = room.product("scores", mixed, w["out"])
+        scores += room.rows("rows", w["current"], now.ravel())
         return now, pair, value[:, :, :-1], weight, total, mixed, scores
 
     def log_chances(self, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Natural log probability of each following class; 0 beyond the text."""
-        out = np.zeros(following.shape, np.float32)
+        out, room = np.zeros(following.shape, np.float32), _Room()
         for part in range(0, len(seen), 128):
-            scores = self._read(seen[part:part + 128])[-1]
+            scores = self._read(seen[part:part + 128], room)[-1]
             wanted = following[part:part + 128].ravel()
             chosen = scores[np.arange(len(wanted)), np.maximum(wanted, 0)]
             np.exp(scores, out=scores)
@@ -154,10 +177,11 @@ class Attention:
             out[part:part + 128] = np.where(wanted >= 0, chosen - np.log(total), 0).reshape(-1, FRESH)
         return out
 
-    def gradients(self, seen: np.ndarray, following: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+    def gradients(self, seen: np.ndarray, following: np.ndarray, room: _Room | None = None) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over the predicted classes and its gradient by every parameter."""
+        room = room or _Room()
         w, n = self.weights, len(self.weights["key"])
-        now, pair, value, weight, total, mixed, scores = self._read(seen)
+        now, pair, value, weight, total, mixed, scores = self._read(seen, room)
         wanted = following.ravel()
         share = ((wanted >= 0) / (wanted >= 0).sum()).astype(scores.dtype)
         at = np.arange(len(wanted)), np.maximum(wanted, 0)
@@ -167,24 +191,25 @@ class Attention:
         loss = ((np.log(chances) - chosen) * share).sum()
         d *= (share / chances)[:, None]
         d[at] -= share
-        flat = d @ w["out"].T
+        flat = room.product("flat", d, w["out"].T)
         d_mixed = flat.reshape(*now.shape, -1)
         weight /= total.reshape(*now.shape, 1)
-        d_weight = d_mixed @ value.transpose(0, 2, 1)
+        d_weight = room.product("d_weight", d_mixed, value.transpose(0, 2, 1))
         d_weight -= ((flat * mixed) @ np.ones(mixed.shape[1], d.dtype)).reshape(*now.shape, 1)
         d_weight *= weight
         d_fit = np.bincount(pair.ravel(), d_weight.ravel(), n * n).reshape(n, n).astype(d.dtype)
 
         def by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
             order = np.argsort(classes.ravel().astype(np.int16), kind="stable")
-            found, first = np.unique(classes.ravel()[order], return_index=True)
+            times = np.bincount(classes.ravel(), minlength=n)
+            found = np.flatnonzero(times)
             out = np.zeros((n, values.shape[1]), values.dtype)
-            out[found] = np.add.reduceat(values[order], first, axis=0)
+            out[found] = np.add.reduceat(room.rows("rows", values, order), (np.cumsum(times) - times)[found], axis=0)
             return out
 
         return float(loss), {
             "out": mixed.T @ d, "current": by_class(now, d), "query": d_fit @ w["key"], "key": d_fit.T @ w["query"],
-            "value": by_class(seen, (weight.transpose(0, 2, 1) @ d_mixed).reshape(seen.size, -1)),
+            "value": by_class(seen, room.product("d_value", weight.transpose(0, 2, 1), d_mixed).reshape(seen.size, -1)),
             "distance": np.bincount(np.maximum(_BACK, 0).ravel(), (d_weight.sum(axis=0) * (_BACK >= 0)).ravel(), WINDOW)}
 
 
@@ -194,11 +219,11 @@ class _Adam:
     def __init__(self, model: Attention):
         self.steps, self.flat = 0, np.concatenate([w.ravel() for w in model.weights.values()]).astype(np.float32)
         self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
-        self.model = model.with_parameters(self.flat)
+        self.model, self.room = model.with_parameters(self.flat), _Room()
 
     def step(self, seen: np.ndarray, following: np.ndarray, rate: float) -> None:
         self.steps += 1
-        slopes = self.model.gradients(seen, following)[1]
+        slopes = self.model.gradients(seen, following, self.room)[1]
         slope = np.concatenate([slopes[n].ravel() for n in self.model.weights]).astype(np.float32)
         self.first += np.float32(0.1) * (slope - self.first)
         self.second += np.float32(0.01) * (slope * slope - self.second)

@@ -1,18 +1,19 @@
 """Score texts with word counts of the corpus and with a self-attention language model.
 
-All counts cover every learning document. Words met more often than a fixed share of the
-corpus - there can only be a bounded number of these - are looked up in a broadcast table while
-the texts are read; all other words are joined to their counts. The language model's subwords
-follow the corpus's subword counts within their class; the classes and the model's first scores
-come from neighbour and class pair counts over all learning texts. Its other parameters are fitted
-to every window of all learning texts: every task goes on from the same starting point with its own
-texts, and the parameters met on the way are averaged over all windows. Only the starting point comes
-from a fixed number of windows, drawn from anywhere in the texts.
+All counts cover every learning document. The words met most often - a bounded number of them - are
+looked up in a broadcast table while the texts are read; all other words are joined to their counts.
+The language model's subwords follow the corpus's subword counts within their class; the classes and
+the model's first scores come from neighbour and class pair counts over all learning texts. Its
+other parameters are fitted to every window of all learning texts: every task goes on from the same
+starting point with its own texts, and the parameters met on the way are averaged over all windows.
+Only the starting point comes from a fixed number of windows, drawn from anywhere in the texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,45 +27,91 @@ from vitalspark.llm import text as tx
 from vitalspark.llm.packing import default_ranks_file, encoder
 from vitalspark.sources.tables import stage
 
-#: Words that make up at least one in so many of all words are broadcast: never more than this.
+#: So many of the words met most often are broadcast, at most.
 FREQUENT = 1 << 20
 #: The model's starting point is fitted to about so many windows, before it learns from all.
 START_WINDOWS = 1 << 16
 #: Subwords scored together; a longer text is read in parts of this length.
 TOGETHER = 1 << 20
+#: A blank before white space of another kind.
+SPACED = re.compile(r" (?! )\s")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def summed() -> pa.RecordBatch:
+        words, n = map(np.concatenate, zip(*held))
+        word, which = np.unique(words, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.bincount(which, n).astype(np.int64))], ["word", "n"])
+
     for batch in batches:
         for rows in tx.slices(batch):
             data, offsets = tx.buffers(rows["text"])
             begins, ends, _ = tx.words(data, offsets)
-            word, n = np.unique(tx.word_hashes(data, begins, ends).view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+            held.append(np.unique(tx.word_hashes(data, begins, ends).view(np.int64), return_counts=True))
+            size += len(held[-1][0])
+            if size >= TOGETHER:
+                yield summed()
+                held, size = [], 0
+    if held:
+        yield summed()
+
+
+@cache
+def _sizes(ranks_file: str) -> np.ndarray:
+    """How many bytes each subword has."""
+    encode = encoder(ranks_file)
+    return np.array([len(encode.decode_single_token_bytes(i)) for i in range(encode.n_vocab)])
+
+
+def _subwords(ranks_file: str, lower: bytes, begins: np.ndarray, ends: np.ndarray, firsts: np.ndarray, which: np.ndarray) -> list[bytes]:
+    """Ids of each text's words with one blank before each, and of its end. Words of one number in ``which`` are
+    equal and are encoded once.
+
+    Subwords never reach across a blank, unless other white space follows it: such texts are encoded whole."""
+    encode = encoder(ranks_file)
+    place = np.zeros(which.max(initial=-1) + 1, np.int64)
+    place[which] = np.arange(len(which))
+    words = [lower[a:b] for a, b in zip(begins[place].tolist(), ends[place].tolist())]
+    joined = b" ".join([b"", *words]).decode()
+    end = np.array([encode.n_vocab], "<u4")
+    if SPACED.search(joined):
+        cuts = zip(firsts[:-1].tolist(), firsts[1:].tolist())
+        spans = list(zip(begins.tolist(), ends.tolist()))
+        return [np.append(np.array(encode.encode_ordinary(" " + b" ".join([lower[a:b] for a, b in spans[i:j]]).decode()), "<u4"), end).tobytes()
+                for i, j in cuts]
+    ids = encode.encode_to_numpy(joined, disallowed_special=())
+    last = np.searchsorted(np.cumsum(_sizes(ranks_file)[ids]), np.cumsum(ends[place] - begins[place] + 1)) + 1
+    first = np.concatenate([[0], last[:-1]]).astype(np.int64)
+    n = (last - first)[which]
+    cuts = np.concatenate([[0], np.cumsum(n)])
+    flat = ids[np.repeat(first[which] - cuts[:-1], n) + np.arange(cuts[-1])]
+    blank = np.array(encode.encode_ordinary(" "), "<u4")
+    cuts = cuts[firsts].tolist()
+    return [(flat[i:j] if j > i else blank).tobytes() + end.tobytes() for i, j in zip(cuts, cuts[1:])]
 
 
 def _read(ranks_file: str, frequent):
     """Texts to their word counts' sum, the words still to be looked up, and their subwords."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known, counts = encoder(ranks_file), *frequent.value
-        end, row = encode.n_vocab, TaskContext.get().partitionId() << 40
-        logs = np.log10(counts + 1.0)
+        known, counts = frequent.value
+        row, logs = TaskContext.get().partitionId() << 40, np.log10(counts + 1.0)
         for batch in batches:
             for rows in tx.slices(batch):
                 data, offsets = tx.buffers(rows["text"])
                 begins, ends, firsts = tx.words(data, offsets)
-                words = tx.word_hashes(data, begins, ends).view(np.int64)
+                words, which = np.unique(tx.word_hashes(data, begins, ends).view(np.int64), return_inverse=True)
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                found = known[at] == words if len(known) else np.zeros(len(words), bool)
-                total = np.concatenate([[0], np.cumsum(np.where(found, logs[at] if len(known) else 0, 0))])
+                met = known[at] == words if len(known) else np.zeros(len(words), bool)
+                found = met[which]
+                total = np.concatenate([[0], np.cumsum(np.where(met, logs[at] if len(known) else 0, 0)[which])])
                 hits = np.concatenate([[0], np.cumsum(found)])
-                lower = tx.LOWER[data].tobytes()
-                ids = [np.array([*encode.encode_ordinary(" " + b" ".join(lower[a:b].split()).decode()), end], "<u4").tobytes()
-                       for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                ids = _subwords(ranks_file, tx.LOWER[data].tobytes(), begins, ends, firsts, which)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(len(ids))), rows["doc_id"], rows["learns"], pa.array(np.diff(firsts)),
                      pa.array(np.diff(hits[firsts])), pa.array(np.diff(total[firsts])),
-                     pa.ListArray.from_arrays((firsts - hits[firsts]).astype(np.int32), words[~found]),
+                     pa.ListArray.from_arrays((firsts - hits[firsts]).astype(np.int32), words[which[~found]]),
                      pa.array(ids, pa.binary())],
                     ["row", "doc_id", "learns", "n_words", "n_known", "logs", "others", "ids"])
                 row += len(ids)
@@ -149,6 +196,19 @@ def _go_on(shared):
     return run
 
 
+def _least(counts: DataFrame) -> int:
+    """The smallest count that at most ``FREQUENT`` words reach, to a sixteenth."""
+    size = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(size.alias("size")).agg(F.count("*").alias("kinds"), F.min("n").alias("least")).orderBy(F.desc("size")).collect()
+    least, kinds = 1 << 62, 0
+    for step in steps:
+        kinds += step.kinds
+        if kinds > FREQUENT:
+            break
+        least = step.least
+    return least
+
+
 def learn(texts: DataFrame, counts: np.ndarray) -> tuple[attention.Attention, np.ndarray]:
     """The model and the class of each id, from all ``texts(ids)`` and the ids' ``counts``."""
     context = texts.sparkSession.sparkContext
@@ -219,7 +279,7 @@ def score_texts(docs: DataFrame, learns: Column, ranks_file: str) -> DataFrame:
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).head()
     ended = learning.count()
     train_tokens, kinds = words.n + ended, words.kinds + (ended > 0)
-    frequent = counts.where(F.col("n") * FREQUENT >= words.n).orderBy("word").toArrow()
+    frequent = counts.where(F.col("n") >= _least(counts)).orderBy("word").toArrow()
     table = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
