@@ -81,3 +81,29 @@ def test_given_tables(spark, folder):
             compare(theirs, own["at"].to_numpy(), own.value.to_numpy().astype(float), label)
             compared += 1
     assert len(found) and (compared or folder == "sf0.001")
+
+
+def test_condensed_readings_say_what_the_readings_say():
+    moved, value, error = np.array([3.0, 0.0, 40.0, 7.0]), np.array([81.0, 84.0, 70.0]), 25.0
+    keep, mean, spread, weighted, weight = smoothing.condense(moved, value, error)
+    # The level before, at each reading and after; something must be known at first for it to have a solution.
+    for known, level in ((1e9, 60.0), (0.5, 90.0)):
+        steps = np.where(moved > 0, moved, 1e-9)
+        precision = np.diag([known, *[1 / error] * 3, 0.0])
+        for i, step in enumerate(steps):
+            precision[i:i + 2, i:i + 2] += np.array([[1, -1], [-1, 1]]) / step
+        covariance = np.linalg.inv(precision)
+        solved = covariance @ np.array([known * level, *value / error, 0.0])
+        before = (known * level + weighted) / (known + weight)
+        assert solved[0] == pytest.approx(before, rel=1e-6)
+        assert solved[-1] == pytest.approx(keep * before + mean, rel=1e-6)
+        assert covariance[-1, -1] == pytest.approx(keep * keep / (known + weight) + spread, rel=1e-6)
+
+
+def test_repeated_rows_change_nothing(spark):
+    rows = spark.range(300).selectExpr("IF(id % 2 = 0, 'a', NULL) AS patient_id", "'HR' AS sub_label",
+                                       "timestamp_micros(id * 977000000) AS ts", "70D + id % 13 AS value")
+    order = ["patient_id", "minute"]
+    once, twice = (smoothing.smooth(r).toPandas().sort_values(order, ignore_index=True) for r in (rows, rows.union(rows)))
+    assert len(once) > 9000
+    pd.testing.assert_frame_equal(once, twice)

@@ -1,12 +1,11 @@
 """Vital signs for every minute, gaps included, each with its uncertainty.
 
 The true level wanders and readings err, both by known amounts; the best estimate weighs all
-readings of a series, before and after, by how far away they are. What a stretch of readings says
-about the level at its edges fits in five numbers, and two neighbouring stretches combine into
-one. So a series is worked on day by day in separate tasks: the days are first condensed, what the
-earlier and the later days tell is then passed along from day to day, and at last every day is
-smoothed on its own between these two messages. Within a day the same rule combines all readings
-at once in a few array steps.
+readings of a series, before and after, by how far away they are. What a day of readings says about
+the level at its begin and end fits in five numbers. So a series is worked on day by day in separate
+tasks: the days are first condensed, what the earlier and the later days tell is then passed along
+from day to day, and at last every day is smoothed on its own between these two messages. Each of
+these steps goes through the readings (or days) once in either direction, as a Kalman filter does.
 """
 
 from __future__ import annotations
@@ -27,68 +26,61 @@ NOISE = {"HR": (0.02, 25.0), "ABPm": (0.02, 25.0), "SpO2": (0.001, 1.0), "RR": (
 
 _MINUTE = 60_000_000
 _SERIES = ["patient_id", "sub_label"]
-_CONDENSED = ", ".join(f"{way}_{part} double" for way in ("back", "forth") for part in ("keep", "mean", "spread", "weighted", "weight"))
+_CONDENSED = ["keep", "mean", "spread", "weighted", "weight"]
 
 
-def condense(moved: np.ndarray, weighted: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Steps of a level, each followed by what is known of it then, as five numbers a step.
+def condense(moved: np.ndarray, value: np.ndarray, error: float) -> tuple[float, ...]:
+    """Readings and the steps of the level before, between and after them as five numbers.
 
-    ``moved`` is the variance of the step; knowledge is a ``weight`` (one over the variance) and the value
-    times it. In the result the level after a step is normal with mean ``keep * level before + mean`` and
-    variance ``spread``; the last two are what the step tells about the level before it.
+    ``moved`` has the variance of each step, one more than there are readings. The level after the last
+    step is normal with mean ``keep * level before the first + mean`` and variance ``spread``. What the
+    readings tell about the level before the first step is a ``weight`` (one over the variance) and the
+    value times it, ``weighted``.
     """
-    rest = 1 / (1 + moved * weight)
-    return np.array([rest, moved * weighted * rest, moved * rest, weighted * rest, weight * rest])
-
-
-def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two neighbouring stretches as one, column by column."""
-    keep, mean, spread, weighted, weight = first
-    then, and_mean, and_spread, and_weighted, and_weight = second
-    rest = 1 / (1 + spread * and_weight)
-    return np.array([then * rest * keep, then * rest * (mean + spread * and_weighted) + and_mean,
-                     then * then * rest * spread + and_spread,
-                     keep * rest * (and_weighted - and_weight * mean) + weighted, keep * keep * rest * and_weight + weight])
-
-
-def from_each_on(steps: np.ndarray) -> np.ndarray:
-    """For each step, it and all later ones as one stretch."""
-    reach = 1
-    while reach < steps.shape[1]:
-        steps = np.concatenate([combine(steps[:, :-reach], steps[:, reach:]), steps[:, -reach:]], axis=1)
-        reach *= 2
-    return steps
-
-
-def told_by_others(at: np.ndarray, weighted: np.ndarray, weight: np.ndarray, moves: float) -> tuple[np.ndarray, np.ndarray]:
-    """What earlier and later instants tell about the level at each of the instants ``at`` (microseconds,
-    ascending), as value times weight, and weight."""
-    moved = np.diff(at) / 1e6 * moves
-    later = from_each_on(condense(moved, weighted[1:], weight[1:]))[3:]
-    earlier = from_each_on(condense(moved[::-1], weighted[-2::-1], weight[-2::-1]))[3:, ::-1]
-    return tuple(np.append(x, 0.0) + np.append(0.0, y) for x, y in zip(later, earlier))
-
-
-def _day(rows: pa.Table, error: float) -> tuple[np.ndarray, np.ndarray]:
-    """A day's instants in order, and the greatest value of each times its weight."""
+    keep, mean, spread, weighted, weight = 1.0, 0.0, 0.0, 0.0, 0.0
+    for step, reading in zip(moved[:-1].tolist(), value.tolist()):
+        spread += step
+        surprise, certainty = reading - mean, 1 / (spread + error)
+        weighted += keep * surprise * certainty
+        weight += keep * keep * certainty
+        mean += surprise * spread * certainty
+        keep *= error * certainty
+        spread *= error * certainty
+    return keep, mean, spread + float(moved[-1]), weighted, weight
+
+
+def told_along(told: tuple[float, float], moved: np.ndarray, value: np.ndarray, error: float) -> np.ndarray:
+    """What is known of the level at first (``told``, a value times its weight, and the weight) and after
+    each step and the reading that follows it."""
+    weighted, weight = told
+    all_weighted, all_weights = [weighted], [weight]
+    added = 1 / error
+    for step, reading in zip(moved.tolist(), (value * added).tolist()):
+        rest = 1 / (1 + step * weight)
+        weighted = weighted * rest + reading
+        weight = weight * rest + added
+        all_weighted.append(weighted)
+        all_weights.append(weight)
+    return np.array([all_weighted, all_weights])
+
+
+def _day(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A day's instants in order, and the greatest value of each."""
     at, value = rows["at"].to_numpy(), rows["value"].to_numpy()
     order = np.lexsort((value, at))
     at, value = at[order], value[order]
     last = np.append(at[1:] != at[:-1], True)[:len(at)]
-    return at[last], value[last] / error
+    return at[last], value[last]
 
 
 def _condensed_day(noise: Mapping[str, tuple[float, float]]):
-    """A day's readings to what they tell about its begin (``back``) and its end (``forth``)."""
+    """A day's readings to what they tell about its begin and how its end follows from that."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         patient, label, day = (k.as_py() for k in key)
         moves, error = noise[label]
-        at, weighted = _day(rows, error)
-        moved = np.diff(np.concatenate([[day * MICROS_PER_DAY], at, [(day + 1) * MICROS_PER_DAY]])) / 1e6 * moves
-        weight = np.full(len(at), 1 / error)
-        back = from_each_on(condense(moved, np.append(weighted, 0.0), np.append(weight, 0.0)))[:, 0]
-        forth = from_each_on(condense(moved[::-1], np.append(weighted[::-1], 0.0), np.append(weight, 0.0)))[:, 0]
-        numbers = {n.split()[0]: [x] for n, x in zip(_CONDENSED.split(", "), (*back, *forth))}
+        at, value = _day(rows)
+        moved = np.diff(at, prepend=day * MICROS_PER_DAY, append=(day + 1) * MICROS_PER_DAY) / 1e6 * moves
+        numbers = {n: [x] for n, x in zip(_CONDENSED, condense(moved, value, error))}
         return pa.table({"patient_id": pa.array([patient], pa.string()), "sub_label": [label], "day": [day],
                          "first": [at[0]], "last": [at[-1]], **numbers})
 
@@ -101,16 +93,21 @@ def _messages(noise: Mapping[str, tuple[float, float]]):
     def run(key: tuple, days: pa.Table) -> pa.Table:
         patient, label = (k.as_py() for k in key)
         days = days.sort_by("day")
-        numbers = np.array([days[n.split()[0]].to_numpy() for n in _CONDENSED.split(", ")])
-        begin = days["day"][0].as_py()
-        at = days["day"].to_numpy() - begin
-        n = int(at[-1]) + 1
-        none = condense(np.full(n, 86400.0 * noise[label][0]), np.zeros(n), np.zeros(n))
-        back, forth = none.copy(), none.copy()
-        back[:, at], forth[:, at] = numbers[:5], numbers[5:]
-        after = np.append(from_each_on(back)[3:, 1:], np.zeros((2, 1)), axis=1)
-        before = np.append(np.zeros((2, 1)), from_each_on(forth[:, ::-1])[3:, :0:-1], axis=1)
-        return pa.table({"patient_id": pa.array([patient] * n, pa.string()), "sub_label": [label] * n, "day": np.arange(begin, begin + n),
+        found = dict(zip(days["day"].to_pylist(), zip(*(days[n].to_pylist() for n in _CONDENSED))))
+        every = range(min(found), max(found) + 1)
+        unread = condense(np.array([86400.0 * noise[label][0]]), np.empty(0), noise[label][1])
+        numbers = [found.get(day, unread) for day in every]
+        before, after = [(0.0, 0.0)], [(0.0, 0.0)]
+        for keep, mean, spread, weighted, weight in numbers[:-1]:
+            weighted, weight = weighted + before[-1][0], weight + before[-1][1]
+            rest = 1 / (keep * keep + spread * weight)
+            before.append((rest * (keep * weighted + mean * weight), rest * weight))
+        for keep, mean, spread, weighted, weight in numbers[:0:-1]:
+            later, known = after[-1]
+            rest = keep / (1 + spread * known)
+            after.append((weighted + rest * (later - known * mean), weight + rest * keep * known))
+        n, before, after = len(every), np.array(before).T, np.array(after[::-1]).T
+        return pa.table({"patient_id": pa.array([patient] * n, pa.string()), "sub_label": [label] * n, "day": np.array(every),
                          "first": np.full(n, days["first"][0].as_py()), "last": np.full(n, days["last"][-1].as_py()),
                          "before_weighted": before[0], "before_weight": before[1], "after_weighted": after[0], "after_weight": after[1]})
 
@@ -122,19 +119,21 @@ def _smoothed_day(noise: Mapping[str, tuple[float, float]]):
     def run(key: tuple, rows: pa.Table, told: pa.Table) -> pa.Table:
         patient, label, day = (k.as_py() for k in key)
         moves, error = noise[label]
-        told = {n: told[n][0].as_py() for n in told.column_names}
+        told = told.to_pylist()[0]
         begin, end = day * MICROS_PER_DAY, (day + 1) * MICROS_PER_DAY
         minutes = np.arange(max(begin, -(-told["first"] // _MINUTE) * _MINUTE), min(end, told["last"] + 1), _MINUTE)
-        at, weighted = _day(rows, error)
-        weight = np.full(len(at), 1 / error)
-        places = np.searchsorted(at, minutes)
-        at = np.concatenate([[begin], np.insert(at, places, minutes), [end]])
-        weighted = np.concatenate([[told["before_weighted"]], np.insert(weighted, places, 0.0), [told["after_weighted"]]])
-        weight = np.concatenate([[told["before_weight"]], np.insert(weight, places, 0.0), [told["after_weight"]]])
-        others, known = told_by_others(at, weighted, weight, moves)
-        asked = 1 + places + np.arange(len(minutes))
-        return pa.table({"patient_id": pa.array([patient] * len(minutes), pa.string()), "sub_label": pa.array([label] * len(minutes), pa.string()),
-                         "minute": minutes, "estimate": others[asked] / known[asked], "sd": 1 / np.sqrt(known[asked])})
+        at, value = _day(rows)
+        at = np.concatenate([[begin], at, [end]])
+        moved = np.diff(at) / 1e6 * moves
+        earlier = told_along((told["before_weighted"], told["before_weight"]), moved[:-1], value, error)
+        later = told_along((told["after_weighted"], told["after_weight"]), moved[:0:-1], value[::-1], error)[:, ::-1]
+        # Each minute lies between two instants and hears from both, the less the further away they are.
+        next_one = np.searchsorted(at[1:-1], minutes, side="right")
+        earlier, later = earlier[:, next_one], later[:, next_one]
+        weighted, weight = (earlier / (1 + (minutes - at[next_one]) / 1e6 * moves * earlier[1])
+                            + later / (1 + (at[next_one + 1] - minutes) / 1e6 * moves * later[1]))
+        return pa.table({"patient_id": pa.repeat(pa.scalar(patient, pa.string()), len(minutes)), "sub_label": pa.repeat(label, len(minutes)),
+                         "minute": minutes, "estimate": weighted / weight, "sd": 1 / np.sqrt(weight)})
 
     return run
 
@@ -146,7 +145,7 @@ def smooth(readings: DataFrame, noise: Mapping[str, tuple[float, float]] = NOISE
     at = F.unix_micros("ts")
     rows = readings.select(*_SERIES, F.floor(at / MICROS_PER_DAY).alias("day"), at.alias("at"), F.col("value").cast("double").alias("value"))
     days = rows.groupBy(*_SERIES, "day").applyInArrow(
-        _condensed_day(noise), f"patient_id string, sub_label string, day long, first long, last long, {_CONDENSED}")
+        _condensed_day(noise), f"patient_id string, sub_label string, day long, first long, last long, {', '.join(f'{n} double' for n in _CONDENSED)}")
     messages = days.groupBy(*_SERIES).applyInArrow(
         _messages(noise), "patient_id string, sub_label string, day long, first long, last long, "
                           "before_weighted double, before_weight double, after_weighted double, after_weight double")
