vital_outliers: shuffle measurements by patient and hour, without a second copy of each value

Symptom: vital_outliers wrote 214 MB and read 306 MB of shuffle data for an input of 0.05 GB.
Evidence: Removing exact repeats dealt the rows out by all their columns, so neighbouring rows were scattered and compressed badly (92 MB); the join with the patients' usual levels then shuffled every value both as float and as double (115 MB).
Fix: Repeats are found by sorting within patient and hour, which keeps neighbouring rows together. The double is worked out where it is needed. Repeats within one input file now cross the shuffle too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 370 s, shuffle 2.32 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 538 MB; at 6 GB of input CPU 1922 -> 1360 s, shuffle 16.98 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 738 -> 411 MB; with hot keys, at 1 GB of input CPU 414 -> 321 s, shuffle 2.29 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 538 MB.

@@ -8,7 +8,7 @@ so one patient's long record never sits in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.time import MICROS_PER_SECOND, Instant, in_window, seconds_between, ts_lit
@@ -32,18 +32,30 @@ def labelled_numerics(wh: Warehouse, begin: Instant | None = None, end: Instant
                       sub_labels: list[str] | None = None, distinct: bool = False) -> DataFrame:
     """Measured values with ``label`` and ``sub_label`` of the definition in force at their time.
 
-    ``distinct`` counts exact repeated input rows once. ``sub_labels`` keeps only those
-    measurements (compared exactly as stored).
+    ``distinct`` counts exact repeated input rows once and adds their ``hour`` (see
+    :func:`without_repeats`). ``sub_labels`` keeps only those measurements (compared exactly as stored).
     """
-    values = wh.numeric_values.where(is_measured() & in_window("ts", begin, end))
-    if distinct:
-        values = values.dropDuplicates(["ts", "numeric_id", "patient_id", "value"])
+    values = without_repeats(wh.numeric_values) if distinct else wh.numeric_values
+    values = values.where(is_measured() & in_window("ts", begin, end))
     out = numeric_definitions_asof(values, wh.numeric_defs)
     if sub_labels:
         out = out.where(F.col("sub_label").isin(sub_labels))
     return out
 
 
+def without_repeats(values: DataFrame) -> DataFrame:
+    """Measurements without exact repeats, partitioned by patient and ``hour``.
+
+    A patient's long record spreads over many tasks, while rows that lie together stay together,
+    which makes the shuffle small. Repeats are found by sorting: once the rows are partitioned,
+    ``dropDuplicates`` would hold them in two hash tables at once. Like it, this turns -0.0 into 0.0.
+    """
+    rows = (values.withColumns({"value": F.col("value") + F.lit(0).cast("float"), "hour": F.date_trunc("hour", "ts")})
+            .repartition("patient_id", "hour"))
+    equal = Window.partitionBy("ts", "numeric_id", "patient_id", "hour", "value").orderBy("ts")
+    return rows.withColumn("_repeated", F.lag("ts").over(equal)).where(F.col("_repeated").isNull()).drop("_repeated")
+
+
 def instant_readings(labelled: DataFrame, sub_label: str, for_sequences: bool = False) -> DataFrame:
     """Per (patient, ts) the greatest value of one sub-label: one reading per instant.
 
@@ -168,13 +180,14 @@ def vital_outliers(spark: SparkSession, data_dir: str, min_rows: int = 10, z_lim
     """Measurements more than ``z_limit`` population SDs from their patient's own mean for
     that sub-label (groups of at least ``min_rows`` distinct rows with SD > 0)."""
     wh = open_warehouse(spark, data_dir)
-    rows = labelled_numerics(wh, distinct=True).withColumn("_x", F.col("value").cast("double"))
+    rows = labelled_numerics(wh, distinct=True)
+    x = F.col("value").cast("double")
     stats = (rows.groupBy("patient_id", "sub_label")
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("mean"), F.stddev_pop("_x").alias("sd"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd"))
              .where((F.col("_n") >= min_rows) & (F.col("sd") > 0)))
     joined = join_on_keys(rows, stats, ["patient_id", "sub_label"])
-    z = (F.col("_x") - F.col("mean")) / F.col("sd")
-    return (joined.where(F.abs(F.col("_x") - F.col("mean")) > F.lit(z_limit) * F.col("sd"))
+    z = (x - F.col("mean")) / F.col("sd")
+    return (joined.where(F.abs(x - F.col("mean")) > F.lit(z_limit) * F.col("sd"))
             .select("ts", "patient_id", "sub_label", "value", "mean", "sd", z.alias("z")))
 
 
