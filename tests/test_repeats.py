@@ -29,3 +29,10 @@ def test_outliers_shuffle_measurements_by_patient_and_hour_once(spark, capsys):
     plan = capsys.readouterr().out.split("Initial Plan")[0]
     assert "REPARTITION_BY_COL" in plan and "ReusedExchange" in plan
     assert "hashpartitioning(ts" not in plan
+
+
+def test_hourly_statistics_need_no_second_shuffle(spark, capsys):
+    vitals.hourly_vitals_summary(spark, data_dir("sf0.01")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(patient_id" in plan
+    assert not any("hashpartitioning(patient_id" in line and "sub_label" in line for line in plan.splitlines())

hourly_vitals_summary: aggregate hours where their rows already are

Symptom: hourly_vitals_summary wrote and read 240 MB of shuffle data for an input of 0.05 GB.
Evidence: After removing repeats, an hour's rows lay in all tasks, so adding up per task reduced 4.2 million rows only to 3.0 million wide ones; these took 147 MB to shuffle again.
Fix: Use the partitioning by patient and hour that the removal of repeats already has. Each hour is then complete within one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 428 -> 267 s, shuffle 3.02 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 1676 -> 764 s, shuffle 20.55 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 359 -> 296 s, shuffle 2.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -74,13 +74,11 @@ def instant_readings(labelled: DataFrame, sub_label: str, for_sequences: bool =
 def hourly_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly n, min, max, mean and population SD of every vital sign per patient.
 
-    Exact repeats count once. They are removed before labelling (a fact's definition and
-    hour follow from its id and instant), on a shuffle hashed by the whole measurement key,
-    so a patient with many rows spreads over all tasks; the hourly aggregation is then
-    combined map-side and shuffles one row per group and task.
+    Exact repeats count once. They are removed before labelling, on rows partitioned by patient
+    and hour. An hour's rows are then in one task already, so the statistics need no other shuffle,
+    and a patient with many rows still spreads over as many tasks as there are hours.
     """
-    wh = open_warehouse(spark, data_dir)
-    distinct = labelled_numerics(wh, distinct=True).withColumn("hour", F.date_trunc("hour", "ts"))
+    distinct = labelled_numerics(open_warehouse(spark, data_dir), distinct=True)
     return distinct.groupBy("patient_id", "sub_label", "hour").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.avg(F.col("value").cast("double")).alias("mean_value"),
